@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinet.operators.triangles import triangles_of
+from trinet.storage import checkpoint
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def triangle_incidences(tris: DataFrame, by: Sequence[str]) -> DataFrame:

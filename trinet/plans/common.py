@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trinet.operators.edges import simple_edges
 from trinet.sources.graphs import attach_graphs
 from trinet.sources.parse import parse_edges
 from trinet.sources.tables import read_table
+from trinet.storage import checkpoint_root, work_dir
 
 GRAPH = ["graph_id"]
 
@@ -50,21 +49,6 @@ def table_edges(rows: DataFrame, per_graph: bool = True) -> DataFrame:
     return simple_edges(rows, by=GRAPH if per_graph else ())
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for tables a job writes, below the session's checkpoint folder.
-
-    The checkpoint folder is the shared storage the cluster names in
-    ``spark.checkpoint.dir``; jobs never fall back to a machine-local folder.
-    """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (shared storage) "
-            "or call SparkContext.setCheckpointDir before running this job"
-        )
-    return f"{root.rstrip('/')}/trinet/{name}-{uuid.uuid4().hex}"
-
-
 # DuckDB SQL over the project tables (registered as views under their names),
 # stating by brute force what the jobs compute.  Used to test the jobs.
 

@@ -26,6 +26,7 @@ from trinet.operators.triangles import (
 from trinet.operators.triangles import edge_triangle_support as support_of
 from trinet.plans.common import (
     GRAPH,
+    GRAPH_EDGES_SQL,
     graph_edges,
     lines_table,
     manifest_table,
@@ -320,3 +321,123 @@ def graph_summary_by_graph(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("edges", zero).alias("edges"),
         F.coalesce("triangles", zero).alias("triangles"),
     )
+
+
+# DuckDB statements stating by brute force what the jobs above return
+# (see trinet.plans.common.GRAPH_EDGES_SQL for the shared prefix).
+EDGE_DISTINCT_BY_GRAPH_SQL = GRAPH_EDGES_SQL + "SELECT graph_id, u, v FROM ge"
+TRIANGLES_BY_GRAPH_SQL = GRAPH_EDGES_SQL + "SELECT graph_id, a, b, c FROM gt"
+TRIANGLE_COUNT_BY_GRAPH_SQL = GRAPH_EDGES_SQL + """
+SELECT g.graph_id, count(t.a) AS triangles
+FROM (SELECT DISTINCT graph_id FROM graph_files) g LEFT JOIN gt t USING (graph_id)
+GROUP BY g.graph_id"""
+TRIANGLE_COUNT_MERGED_SQL = GRAPH_EDGES_SQL + """
+SELECT count(*) AS triangles FROM me x
+JOIN me y ON y.u = x.u AND x.v < y.v JOIN me z ON z.u = x.v AND z.v = y.v"""
+VERTEX_DEGREES_BY_GRAPH_SQL = GRAPH_EDGES_SQL + """
+SELECT d.graph_id, d.vertex, d.degree, count(g.v) AS forward_degree
+FROM deg d LEFT JOIN ge g ON g.graph_id = d.graph_id AND g.u = d.vertex
+GROUP BY d.graph_id, d.vertex, d.degree"""
+DEGREE_DISTRIBUTION_BY_GRAPH_SQL = GRAPH_EDGES_SQL + """
+SELECT graph_id, degree, count(*) AS vertices FROM deg GROUP BY graph_id, degree"""
+VERTEX_TRIANGLE_COUNTS_SQL = GRAPH_EDGES_SQL + "SELECT graph_id, vertex, triangles FROM prof"
+EDGE_TRIANGLE_SUPPORT_SQL = GRAPH_EDGES_SQL + """
+SELECT e.graph_id, e.u, e.v, count(t.graph_id) AS support
+FROM ge e LEFT JOIN (
+  SELECT graph_id, a AS u, b AS v FROM gt UNION ALL SELECT graph_id, a, c FROM gt
+  UNION ALL SELECT graph_id, b, c FROM gt) t USING (graph_id, u, v)
+GROUP BY e.graph_id, e.u, e.v"""
+LOCAL_CLUSTERING_COEFFICIENT_SQL = GRAPH_EDGES_SQL + """
+SELECT graph_id, vertex, degree, triangles,
+       triangles / (degree * (degree - 1) / 2.0) AS clustering
+FROM prof WHERE degree >= 2"""
+AVERAGE_CLUSTERING_BY_GRAPH_SQL = GRAPH_EDGES_SQL + """
+SELECT graph_id, count(*) AS vertices,
+       avg(triangles / (degree * (degree - 1) / 2.0)) AS avg_clustering
+FROM prof WHERE degree >= 2 GROUP BY graph_id"""
+_GRAPH_STATS_SQL = """
+stats AS (
+  SELECT graph_id, count(*) AS vertices, sum(degree) // 2 AS edges,
+         sum(triangles) // 3 AS triangles, sum(degree * (degree - 1) // 2) AS triples
+  FROM prof GROUP BY graph_id)
+"""
+TRANSITIVITY_BY_GRAPH_SQL = GRAPH_EDGES_SQL + ", " + _GRAPH_STATS_SQL + """
+SELECT graph_id, CAST(triangles AS BIGINT) AS triangles, CAST(triples AS BIGINT) AS triples,
+       3.0 * triangles / triples AS transitivity
+FROM stats WHERE triples > 0"""
+TRIPLE_COUNTS_BY_GRAPH_SQL = GRAPH_EDGES_SQL + ", " + _GRAPH_STATS_SQL + """
+SELECT graph_id, CAST(triples AS BIGINT) AS triples,
+       CAST(3 * triangles AS BIGINT) AS closed_triples,
+       CAST(triples - 3 * triangles AS BIGINT) AS open_triples
+FROM stats"""
+TRIANGLE_PARTICIPATION_BY_GRAPH_SQL = GRAPH_EDGES_SQL + """
+SELECT graph_id, count(*) AS vertices, count(*) FILTER (WHERE triangles > 0) AS in_triangles,
+       count(*) FILTER (WHERE triangles > 0) / count(*) AS participation
+FROM prof GROUP BY graph_id"""
+TOP_TRIANGLE_VERTICES_SQL = GRAPH_EDGES_SQL + """
+SELECT graph_id, CAST(rank AS INTEGER) AS rank, vertex, triangles FROM (
+  SELECT graph_id, vertex, triangles,
+         row_number() OVER (PARTITION BY graph_id ORDER BY triangles DESC, vertex) AS rank
+  FROM prof WHERE triangles > 0)
+WHERE rank <= 10"""
+TOP_GRAPHS_BY_TRIANGLES_SQL = GRAPH_EDGES_SQL + ", " + _GRAPH_STATS_SQL + """
+SELECT CAST(rank AS INTEGER) AS rank, graph_id, collection,
+       CAST(triangles AS BIGINT) AS triangles, CAST(edges AS BIGINT) AS edges
+FROM (
+  SELECT s.*, c.collection,
+         row_number() OVER (ORDER BY s.triangles DESC, s.graph_id) AS rank
+  FROM stats s JOIN (SELECT graph_id, min(collection) AS collection FROM graph_files GROUP BY graph_id) c
+  USING (graph_id)
+  WHERE s.triangles > 0)
+WHERE rank <= 20"""
+TRIANGLES_SHARED_BY_GRAPHS_SQL = GRAPH_EDGES_SQL + """
+SELECT a, b, c, count(*) AS graphs FROM gt GROUP BY a, b, c HAVING count(*) >= 2"""
+TRIANGLES_ONLY_WHEN_MERGED_SQL = GRAPH_EDGES_SQL + """,
+mt AS (
+  SELECT x.u AS a, x.v AS b, y.v AS c FROM me x
+  JOIN me y ON y.u = x.u AND x.v < y.v JOIN me z ON z.u = x.v AND z.v = y.v)
+SELECT a, b, c FROM mt
+WHERE NOT EXISTS (SELECT 1 FROM gt WHERE gt.a = mt.a AND gt.b = mt.b AND gt.c = mt.c)"""
+TRIANGLES_SPANNING_SHARDS_SQL = GRAPH_EDGES_SQL + """,
+multi AS (SELECT graph_id FROM graph_files GROUP BY graph_id HAVING count(*) >= 2),
+fe AS (
+  SELECT DISTINCT p.source_path, least(src, dst) AS u, greatest(src, dst) AS v
+  FROM parsed p WHERE src <> dst),
+ft AS (
+  SELECT DISTINCT x.source_path, x.u AS a, x.v AS b, y.v AS c
+  FROM fe x JOIN fe y ON y.source_path = x.source_path AND y.u = x.u AND x.v < y.v
+  JOIN fe z ON z.source_path = x.source_path AND z.u = x.v AND z.v = y.v)
+SELECT t.graph_id, t.a, t.b, t.c FROM gt t JOIN multi USING (graph_id)
+WHERE NOT EXISTS (
+  SELECT 1 FROM ft JOIN graph_files f ON f.source_path = ft.source_path
+  WHERE f.graph_id = t.graph_id AND ft.a = t.a AND ft.b = t.b AND ft.c = t.c)"""
+FOUR_CLIQUES_BY_GRAPH_SQL = GRAPH_EDGES_SQL + """
+SELECT t.graph_id, t.a, t.b, t.c, d.v AS d
+FROM gt t
+JOIN ge d ON d.graph_id = t.graph_id AND d.u = t.c
+JOIN ge e1 ON e1.graph_id = t.graph_id AND e1.u = t.a AND e1.v = d.v
+JOIN ge e2 ON e2.graph_id = t.graph_id AND e2.u = t.b AND e2.v = d.v"""
+LABELED_VERTEX_PROFILE_SQL = GRAPH_EDGES_SQL + """,
+lab AS (
+  SELECT graph_id, vertex, count(*) AS reviews,
+         arg_max(is_spam, (flagged_at, is_spam)) AS is_spam
+  FROM vertex_flags GROUP BY graph_id, vertex)
+SELECT l.graph_id, l.vertex, l.reviews, CAST(l.is_spam AS INTEGER) AS is_spam,
+       coalesce(p.degree, 0) AS degree, coalesce(p.triangles, 0) AS triangles,
+       CASE WHEN coalesce(p.degree, 0) >= 2
+            THEN p.triangles / (p.degree * (p.degree - 1) / 2.0) END AS clustering
+FROM lab l LEFT JOIN prof p USING (graph_id, vertex)"""
+GRAPH_SUMMARY_BY_GRAPH_SQL = GRAPH_EDGES_SQL + ", " + _GRAPH_STATS_SQL + """,
+fl AS (
+  SELECT source_path, count(*) AS lines,
+         count(*) FILTER (WHERE NOT contains(value, ',')) AS malformed_lines
+  FROM edge_lines GROUP BY source_path),
+gf AS (
+  SELECT f.graph_id, count(*) AS files, coalesce(sum(fl.lines), 0) AS lines,
+         coalesce(sum(fl.malformed_lines), 0) AS malformed_lines
+  FROM graph_files f LEFT JOIN fl USING (source_path) GROUP BY f.graph_id)
+SELECT gf.graph_id, gf.files, CAST(gf.lines AS BIGINT) AS lines,
+       CAST(gf.malformed_lines AS BIGINT) AS malformed_lines,
+       coalesce(s.vertices, 0) AS vertices, CAST(coalesce(s.edges, 0) AS BIGINT) AS edges,
+       CAST(coalesce(s.triangles, 0) AS BIGINT) AS triangles
+FROM gf LEFT JOIN stats s USING (graph_id)"""

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from trinet.functions.text import has_comma
 from trinet.operators.edges import canonicalize, drop_loops, simple_edges
-from trinet.plans.common import GRAPH, graph_edges, lines_table, manifest_table, merged_edges
+from trinet.plans.common import (
+    GRAPH,
+    GRAPH_EDGES_SQL,
+    PARSED_LINES_SQL,
+    graph_edges,
+    lines_table,
+    manifest_table,
+    merged_edges,
+)
 from trinet.sources.graphs import attach_graphs
 from trinet.sources.parse import malformed_lines, parse_edges, require_well_formed
 
@@ -109,3 +117,46 @@ def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def edge_distinct_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The simple graph of every registered graph: ``graph_id, u, v``."""
     return graph_edges(lines_table(spark, folder), manifest_table(spark, folder))
+
+
+# DuckDB statements stating by brute force what the jobs above return.
+EDGE_PARSE_SQL = "WITH " + PARSED_LINES_SQL + "SELECT source_path, line_no, src, dst FROM parsed"
+EDGE_CANONICALIZE_SQL = (
+    "WITH " + PARSED_LINES_SQL + "SELECT least(src, dst) AS u, greatest(src, dst) AS v FROM parsed"
+)
+EDGE_DROP_LOOPS_SQL = "WITH " + PARSED_LINES_SQL + "SELECT src, dst FROM parsed WHERE src <> dst"
+EDGE_DISTINCT_SQL = GRAPH_EDGES_SQL + "SELECT u, v FROM me"
+EDGE_TAG_GRAPH_SQL = (
+    "WITH " + PARSED_LINES_SQL
+    + "SELECT f.graph_id, p.src, p.dst FROM parsed p JOIN graph_files f USING (source_path)"
+)
+EDGE_UNION_SQL = (
+    "WITH " + PARSED_LINES_SQL
+    + """, multi AS (SELECT graph_id FROM graph_files GROUP BY graph_id HAVING count(*) >= 2)
+SELECT f.graph_id, p.src, p.dst FROM parsed p JOIN graph_files f USING (source_path)
+WHERE f.graph_id IN (SELECT graph_id FROM multi)"""
+)
+EDGE_LINES_VALIDATE_SQL = r"""
+SELECT source_path, line_no, value,
+       CASE WHEN regexp_replace(value,
+              '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+              '', 'g') = '' THEN 'blank' ELSE 'no_comma' END AS reason
+FROM edge_lines WHERE NOT contains(value, ',')"""
+FILE_QUALITY_REPORT_SQL = (
+    "WITH " + PARSED_LINES_SQL
+    + """,
+fl AS (
+  SELECT source_path, count(*) AS lines,
+         count(*) FILTER (WHERE NOT contains(value, ',')) AS malformed_lines
+  FROM edge_lines GROUP BY source_path),
+fp AS (
+  SELECT source_path, count(*) FILTER (WHERE src = dst) AS loop_lines,
+         count(*) FILTER (WHERE src <> dst) AS edge_lines,
+         count(DISTINCT CASE WHEN src <> dst THEN least(src, dst) || chr(0) || greatest(src, dst) END)
+           AS distinct_edges
+  FROM parsed GROUP BY source_path)
+SELECT f.source_path, f.graph_id, coalesce(fl.lines, 0) AS lines,
+       coalesce(fl.malformed_lines, 0) AS malformed_lines, coalesce(fp.loop_lines, 0) AS loop_lines,
+       coalesce(fp.edge_lines, 0) AS edge_lines, coalesce(fp.distinct_edges, 0) AS distinct_edges
+FROM graph_files f LEFT JOIN fl USING (source_path) LEFT JOIN fp USING (source_path)"""
+)

@@ -15,7 +15,7 @@ from trinet.operators.neighborhoods import closing_edges as closing_edges_of
 from trinet.operators.neighborhoods import forward_adjacency as forward_adjacency_of
 from trinet.operators.neighborhoods import wedges as wedges_of
 from trinet.operators.triangles import triangle_counts, triangles_of
-from trinet.plans.common import GRAPH
+from trinet.plans.common import GRAPH, TABLE_EDGES_SQL
 from trinet.sources.tables import read_table
 
 
@@ -107,3 +107,34 @@ def table_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "edge_rows",
         F.coalesce("distinct_edges", F.lit(0)).cast("bigint").alias("distinct_edges"),
     )
+
+
+# DuckDB statements stating by brute force what the jobs above return
+# (see trinet.plans.common.TABLE_EDGES_SQL for the shared prefix).
+TABLE_SIMPLE_EDGES_SQL = TABLE_EDGES_SQL + "SELECT graph_id, u, v FROM te"
+TABLE_TRIANGLES_SQL = TABLE_EDGES_SQL + "SELECT a, b, c FROM tmt"
+TABLE_TRIANGLES_BY_GRAPH_SQL = TABLE_EDGES_SQL + "SELECT graph_id, a, b, c FROM tt"
+TABLE_TRIANGLE_COUNT_BY_GRAPH_SQL = TABLE_EDGES_SQL + """
+SELECT g.graph_id, count(t.a) AS triangles
+FROM (SELECT DISTINCT graph_id FROM edge_rows) g LEFT JOIN tt t USING (graph_id)
+GROUP BY g.graph_id"""
+FORWARD_ADJACENCY_SQL = TABLE_EDGES_SQL + "SELECT u, list(v ORDER BY v) AS neighbors FROM tm GROUP BY u"
+FORWARD_ADJACENCY_BY_GRAPH_SQL = TABLE_EDGES_SQL + """
+SELECT graph_id, u, list(v ORDER BY v) AS neighbors FROM te GROUP BY graph_id, u"""
+WEDGES_SQL = TABLE_EDGES_SQL + """
+SELECT x.u AS a, x.v AS b, y.v AS c FROM tm x JOIN tm y ON y.u = x.u AND x.v < y.v"""
+WEDGES_BY_GRAPH_SQL = TABLE_EDGES_SQL + """
+SELECT x.graph_id, x.u AS a, x.v AS b, y.v AS c
+FROM te x JOIN te y ON y.graph_id = x.graph_id AND y.u = x.u AND x.v < y.v"""
+CLOSING_EDGES_SQL = TABLE_EDGES_SQL + """
+SELECT b, c, list(a ORDER BY a) AS apexes FROM tmt GROUP BY b, c"""
+CLOSING_EDGES_BY_GRAPH_SQL = TABLE_EDGES_SQL + """
+SELECT graph_id, b, c, list(a ORDER BY a) AS apexes FROM tt GROUP BY graph_id, b, c"""
+TABLE_QUALITY_REPORT_SQL = TABLE_EDGES_SQL + """
+SELECT r.graph_id, count(*) AS rows,
+       count(*) FILTER (WHERE src IS NULL OR dst IS NULL) AS null_rows,
+       count(*) FILTER (WHERE src = dst) AS loop_rows,
+       count(*) FILTER (WHERE src <> dst) AS edge_rows,
+       coalesce(max(d.n), 0) AS distinct_edges
+FROM edge_rows r LEFT JOIN (SELECT graph_id, count(*) AS n FROM te GROUP BY graph_id) d USING (graph_id)
+GROUP BY r.graph_id"""

@@ -1,0 +1,68 @@
+"""Triangle-count estimates for very large graphs.
+
+Colourful sampling (Pagh and Tsourakakis, "Colorful triangle counting and a
+MapReduce implementation", IPL 2012): every vertex gets one of ``N`` colours
+from a hash, only edges whose two ends share a colour are kept, and the
+triangles of that sample times ``N^2`` estimate the count.  The sample has
+about ``m / N`` edges, so the ``O(m^1.5)`` triangle plan runs on a graph ``N``
+times smaller, and the estimate is unbiased.
+
+Graphs with fewer than ``min_edges`` edges are counted exactly (``N = 1``):
+their error bound leaves no room for sampling noise and exact counting is
+cheap for them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trinet.operators.triangles import triangle_counts
+
+
+def colour_sample(
+    edges: DataFrame, by: Sequence[str], colours: int, min_edges: int, seed: int = 17
+) -> DataFrame:
+    """``by..., u, v, scale``: the monochromatic sample of every graph.
+
+    ``scale`` is ``N^2`` for sampled graphs and 1 for graphs counted exactly.
+    """
+    by = list(by)
+    sizes = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
+    n = F.when(F.col("m") >= min_edges, F.lit(colours)).otherwise(F.lit(1))
+    plan = sizes.select(*by, n.alias("n"))
+    with_n = edges.join(plan, by) if by else edges.crossJoin(F.broadcast(plan))
+
+    def colour(x):
+        return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in by], F.col(x)), F.col("n"))
+
+    return with_n.where(colour("u") == colour("v")).select(
+        *by, "u", "v", (F.col("n") * F.col("n")).cast("double").alias("scale")
+    )
+
+
+def estimated_triangle_counts(
+    edges: DataFrame,
+    by: Sequence[str] = (),
+    colours: int = 4,
+    min_edges: int = 1_000_000,
+) -> DataFrame:
+    """``by..., triangles_est`` for every graph with at least one edge."""
+    by = list(by)
+    sample = colour_sample(edges, by, colours, min_edges)
+    scales = sample.groupBy(*by).agg(F.max("scale").alias("scale"))
+    counts = triangle_counts(sample.select(*by, "u", "v"), by)
+    graphs = edges.select(*by).distinct() if by else None
+    if not by:
+        return counts.crossJoin(scales).select(
+            (F.col("triangles") * F.col("scale")).alias("triangles_est")
+        )
+    est = counts.join(scales, by).select(
+        *by, (F.col("triangles") * F.col("scale")).alias("triangles_est")
+    )
+    # Graphs whose sample kept no edge estimate 0.
+    return graphs.join(est, by, "left").select(
+        *by, F.coalesce("triangles_est", F.lit(0.0)).alias("triangles_est")
+    )

@@ -36,11 +36,14 @@ def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     aggregation combines a hub's rows map-side before the shuffle.
     """
     by = list(by)
-    ends = edges.select(*by, F.col("u").alias("vertex"), F.lit(1).alias("fwd")).unionByName(
-        edges.select(*by, F.col("v").alias("vertex"), F.lit(0).alias("fwd"))
+    ends = F.array(
+        F.struct(F.col("u").alias("vertex"), F.lit(1).alias("fwd")),
+        F.struct(F.col("v").alias("vertex"), F.lit(0).alias("fwd")),
     )
-    return ends.groupBy(*by, "vertex").agg(
-        F.count(F.lit(1)).alias("degree"), F.sum("fwd").cast("bigint").alias("forward_degree")
+    return (
+        edges.select(*by, F.explode(ends).alias("e"))
+        .groupBy(*by, F.col("e.vertex").alias("vertex"))
+        .agg(F.count(F.lit(1)).alias("degree"), F.sum("e.fwd").cast("bigint").alias("forward_degree"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +33,56 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_graph_rows(
+    fresh: DataFrame,
+    changed: DataFrame,
+    path: str,
+    buckets: int = 64,
+    key: str = "graph_id",
+) -> None:
+    """Replace, in the table at ``path``, all rows of the ``changed`` graphs by ``fresh``.
+
+    The table is partitioned into ``buckets`` hash buckets of the graph id and
+    written with dynamic partition overwrite, so only buckets holding a changed
+    graph are rewritten.  The new rows of those buckets are checkpointed before
+    the overwrite (the old files are still being read).  Applying the same
+    change twice leaves the table unchanged.
+    """
+    spark = fresh.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    touched = changed.select(key).distinct().withColumn("bucket", bucket)
+    fresh = fresh.withColumn("bucket", bucket)
+    old = _read_or_none(spark, path)
+    if old is None:
+        rows = fresh
+    else:
+        kept = old.join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
+            touched.select(key), key, "left_anti"
+        )
+        rows = kept.unionByName(fresh)
+    rows = checkpoint(rows)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def read_graph_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table written by :func:`replace_graph_rows`, without its bucket column."""
+    table = _read_or_none(spark, path)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    return table.drop("bucket")

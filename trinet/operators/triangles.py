@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from trinet.functions.order import sort3
 from trinet.operators.edges import simple_edges
+from trinet.storage import checkpoint
 
 
 def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,10 +78,13 @@ def closing_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``common`` holds the out-neighbours shared by ``s`` and ``t``; each element
     is one triangle, so ``sum(size(common))`` counts triangles without listing
-    them.  Edges whose head has no out-neighbour have no row.
+    them.  Edges whose head has no out-neighbour have no row.  Runs one job
+    to checkpoint the out-neighbour arrays.
     """
     by = list(by)
-    outs = out_neighbours(oriented_edges(edges, by), by)
+    # The arrays are joined with themselves: materialise them once (a reliable
+    # checkpoint) instead of computing degrees and orientation twice.
+    outs = checkpoint(out_neighbours(oriented_edges(edges, by), by))
     heads = outs.select(*by, "s", "outs", F.explode("outs").alias("t"))
     tails = outs.select(*by, F.col("s").alias("t"), F.col("outs").alias("outs_t"))
     return heads.join(tails, [*by, "t"]).select(

@@ -8,7 +8,7 @@ from trinet.operators.edges import simple_edges
 from trinet.sources.graphs import attach_graphs
 from trinet.sources.parse import parse_edges
 from trinet.sources.tables import read_table
-from trinet.storage import checkpoint_root, work_dir
+from trinet.storage import checkpoint, checkpoint_root, work_dir
 
 GRAPH = ["graph_id"]
 
@@ -39,6 +39,16 @@ def graph_edges(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return simple_edges(attach_graphs(parsed, manifest).drop("source_path"), by=GRAPH)
 
 
+def graph_edge_table(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`graph_edges` of the project tables, materialised once.
+
+    Triangle jobs read the simple graph several times (degrees, orientation,
+    zero rows); a reliable checkpoint computes the parse and de-duplication
+    once and cuts the lineage.
+    """
+    return checkpoint(graph_edges(lines_table(spark, folder), manifest_table(spark, folder)))
+
+
 def merged_edges(lines: DataFrame) -> DataFrame:
     """The simple graph of all lines together: ``u, v``."""
     return simple_edges(parse_edges(lines, keep=[]))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
-from trinet.plans.common import GRAPH, graph_edges, lines_table, manifest_table
+from trinet.plans.common import GRAPH, graph_edge_table
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_edges(lines_table(spark, folder), manifest_table(spark, folder))
+    return graph_edge_table(spark, folder)
 
 
 def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:

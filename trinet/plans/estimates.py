@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trinet.operators.estimates import estimated_triangle_counts
 from trinet.operators.metrics import clustering, pairs, vertex_profile
 from trinet.operators.triangles import vertex_degrees
-from trinet.plans.common import GRAPH, graph_edges, lines_table, manifest_table
+from trinet.plans.common import GRAPH, graph_edge_table
 
 # Graphs with at least this many simple edges are colour-sampled.
 SAMPLE_ABOVE_EDGES = 1_000_000
@@ -24,7 +24,7 @@ SAMPLE_COLOURS = 4
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_edges(lines_table(spark, folder), manifest_table(spark, folder))
+    return graph_edge_table(spark, folder)
 
 
 def approx_triangle_count_by_graph(spark: SparkSession, folder: str) -> DataFrame:

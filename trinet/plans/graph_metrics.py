@@ -27,6 +27,7 @@ from trinet.operators.triangles import edge_triangle_support as support_of
 from trinet.plans.common import (
     GRAPH,
     GRAPH_EDGES_SQL,
+    graph_edge_table,
     graph_edges,
     lines_table,
     manifest_table,
@@ -35,10 +36,11 @@ from trinet.plans.common import (
 from trinet.sources.graphs import attach_graphs
 from trinet.sources.parse import parse_edges
 from trinet.sources.tables import read_table
+from trinet.storage import checkpoint
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_edges(lines_table(spark, folder), manifest_table(spark, folder))
+    return graph_edge_table(spark, folder)
 
 
 def _graph_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +49,7 @@ def _graph_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_distinct_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The simple graph of every registered graph: ``graph_id, u, v``."""
-    return _edges(spark, folder)
+    return graph_edges(lines_table(spark, folder), manifest_table(spark, folder))
 
 
 def triangles_by_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +72,7 @@ def triangle_count_by_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def triangle_count_merged(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the triangle count of all edge lines taken as one graph."""
-    return triangle_counts(merged_edges(lines_table(spark, folder)))
+    return triangle_counts(checkpoint(merged_edges(lines_table(spark, folder))))
 
 
 def vertex_degrees_by_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +205,7 @@ def triangles_shared_by_graphs(spark: SparkSession, folder: str) -> DataFrame:
 
 def triangles_only_when_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles of the merged graph that are a triangle of no single registered graph."""
-    merged = triangles_of(merged_edges(lines_table(spark, folder)))
+    merged = triangles_of(checkpoint(merged_edges(lines_table(spark, folder))))
     per_graph = triangles_by_graph(spark, folder).select("a", "b", "c")
     return merged.join(per_graph, ["a", "b", "c"], "left_anti")
 

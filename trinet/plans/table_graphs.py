@@ -17,18 +17,22 @@ from trinet.operators.neighborhoods import wedges as wedges_of
 from trinet.operators.triangles import triangle_counts, triangles_of
 from trinet.plans.common import GRAPH, TABLE_EDGES_SQL
 from trinet.sources.tables import read_table
+from trinet.storage import checkpoint
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "edge_rows")
 
 
-def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    return simple_edges(_rows(spark, folder))
+def _merged(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    edges = simple_edges(_rows(spark, folder))
+    return checkpoint(edges) if reused else edges
 
 
-def _per_tenant(spark: SparkSession, folder: str) -> DataFrame:
-    return simple_edges(_rows(spark, folder), by=GRAPH)
+def _per_tenant(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    """The tenant graphs; ``reused`` materialises them for plans that read them often."""
+    edges = simple_edges(_rows(spark, folder), by=GRAPH)
+    return checkpoint(edges) if reused else edges
 
 
 def table_simple_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,18 +42,18 @@ def table_simple_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Every triangle of all table rows taken as one graph: ``a, b, c``."""
-    return triangles_of(_merged(spark, folder))
+    return triangles_of(_merged(spark, folder, reused=True))
 
 
 def table_triangles_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Every triangle of every tenant graph: ``graph_id, a, b, c``."""
-    return triangles_of(_per_tenant(spark, folder), GRAPH)
+    return triangles_of(_per_tenant(spark, folder, reused=True), GRAPH)
 
 
 def table_triangle_count_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """``graph_id, triangles`` for every tenant, 0 when it has no edge or triangle."""
     tenants = _rows(spark, folder).select("graph_id").distinct()
-    counts = triangle_counts(_per_tenant(spark, folder), GRAPH)
+    counts = triangle_counts(_per_tenant(spark, folder, reused=True), GRAPH)
     return tenants.join(counts, GRAPH, "left").select(
         "graph_id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
     )
@@ -77,12 +81,12 @@ def wedges_by_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def closing_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges closing at least one wedge, with sorted apexes; all tenants as one graph."""
-    return closing_edges_of(_merged(spark, folder))
+    return closing_edges_of(_merged(spark, folder, reused=True))
 
 
 def closing_edges_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Edges closing at least one wedge, with sorted apexes; per tenant graph."""
-    return closing_edges_of(_per_tenant(spark, folder), GRAPH)
+    return closing_edges_of(_per_tenant(spark, folder, reused=True), GRAPH)
 
 
 def table_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,9 @@ def _unique(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["event_id"])
 
 
-def ingest_events(spark: SparkSession, folder: str, out: str | None = None, **opts) -> str:
+def ingest_events(
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
+) -> str:
     """Append each change once to ``<out>/events``; invalid rows to ``<out>/quarantine``.
 
     Returns ``out``.
@@ -82,7 +84,7 @@ def ingest_events(spark: SparkSession, folder: str, out: str | None = None, **op
         invalid_events(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         batch.unpersist()
 
-    _run(_unique(event_stream(spark, folder, **opts)), sink, out)
+    _run(_unique(event_stream(spark, folder, glob)), sink, out)
     return out
 
 
@@ -90,13 +92,17 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EDGE_EVENTS_SCHEMA + ", batch BIGINT").parquet(path).drop("batch")
 
 
-def stream_edge_events_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_edge_events_ingest(
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
+) -> DataFrame:
     """Every valid change once, with all its columns as stored."""
-    out = ingest_events(spark, folder, out)
+    out = ingest_events(spark, folder, out, glob)
     return _read_batches(spark, f"{out}/events")
 
 
-def stream_late_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_late_events(
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
+) -> DataFrame:
     """Valid changes that arrived more than two hours after they happened, as a side table."""
     out = out or work_dir(spark, "late_events")
 
@@ -107,7 +113,7 @@ def stream_late_events(spark: SparkSession, folder: str, out: str | None = None)
             late_seconds(late).alias("lateness_seconds"),
         ).write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
 
-    _run(_unique(event_stream(spark, folder)), sink, out)
+    _run(_unique(event_stream(spark, folder, glob)), sink, out)
     return spark.read.schema(
         "event_id BIGINT, graph_id STRING, event_time TIMESTAMP, arrival_time TIMESTAMP, "
         "lateness_seconds BIGINT, batch BIGINT"
@@ -140,6 +146,7 @@ def maintain_edges(
     folder: str,
     out: str | None = None,
     derived: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame]] | None = None,
+    glob: str = EVENTS_FILE,
 ) -> tuple[Snapshots, int | None]:
     """Keep the last change of every edge, upserted per micro-batch.
 
@@ -176,13 +183,15 @@ def maintain_edges(
                 tables[name] = fn(present, changed, before)
         snaps.write(batch_id, tables)
 
-    _run(_unique(event_stream(spark, folder)), sink, out)
+    _run(_unique(event_stream(spark, folder, glob)), sink, out)
     return snaps, snaps.latest()
 
 
-def stream_current_edges(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_current_edges(
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
+) -> DataFrame:
     """The current edge set of every live graph: ``graph_id, u, v, added_at``."""
-    snaps, last = maintain_edges(spark, folder, out)
+    snaps, last = maintain_edges(spark, folder, out, glob=glob)
     if last is None:
         return spark.createDataFrame([], "graph_id STRING, u STRING, v STRING, added_at TIMESTAMP")
     return _present(snaps.read("state", last))
@@ -204,40 +213,44 @@ def _counts(present: DataFrame, changed: DataFrame, before: DataFrame | None) ->
     return _replace_graphs(fresh, changed, before)
 
 
-def stream_triangles_current(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_triangles_current(
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
+) -> DataFrame:
     """Triangles of every live graph's current edges, kept in step per micro-batch."""
-    snaps, last = maintain_edges(spark, folder, out, {"triangles": _triangles})
+    snaps, last = maintain_edges(spark, folder, out, {"triangles": _triangles}, glob)
     if last is None:
         return spark.createDataFrame([], "graph_id STRING, a STRING, b STRING, c STRING")
     return snaps.read("triangles", last)
 
 
-def approx_stream_triangle_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def approx_stream_triangle_count(
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
+) -> DataFrame:
     """Estimated triangle count of every live graph with a present edge."""
-    snaps, last = maintain_edges(spark, folder, out, {"counts": _counts})
+    snaps, last = maintain_edges(spark, folder, out, {"counts": _counts}, glob)
     if last is None:
         return spark.createDataFrame([], "graph_id STRING, triangles_est DOUBLE")
     return snaps.read("counts", last)
 
 
-def _ingested_changes(spark: SparkSession, folder: str) -> DataFrame:
-    out = ingest_events(spark, folder)
+def _ingested_changes(spark: SparkSession, folder: str, glob: str = EVENTS_FILE) -> DataFrame:
+    out = ingest_events(spark, folder, glob=glob)
     ev = _read_batches(spark, f"{out}/events")
     return _canonical(ev)
 
 
-def stream_triangle_closures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_triangle_closures(spark: SparkSession, folder: str, glob: str = EVENTS_FILE) -> DataFrame:
     """Every triangle closing: ``graph_id, a, b, c, event_id, closed_at``."""
-    return triangle_closures(_ingested_changes(spark, folder))
+    return triangle_closures(_ingested_changes(spark, folder, glob))
 
 
-def stream_event_triangle_closes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_event_triangle_closes(spark: SparkSession, folder: str, glob: str = EVENTS_FILE) -> DataFrame:
     """Every effective add with the number of triangles it closed."""
-    return closes_per_add(_ingested_changes(spark, folder))
+    return closes_per_add(_ingested_changes(spark, folder, glob))
 
 
 def stream_triangle_counts_hourly(
-    spark: SparkSession, folder: str, out: str | None = None
+    spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
 ) -> DataFrame:
     """Triangle closings per graph and UTC hour, ignoring changes more than two hours late.
 
@@ -277,7 +290,7 @@ def stream_triangle_counts_hourly(
             return
         emit(batch_id, upto)
 
-    _run(_unique(event_stream(spark, folder)), sink, out)
+    _run(_unique(event_stream(spark, folder, glob)), sink, out)
     # The stream is drained: every remaining hour is final.
     final = (snaps.latest() or 0) + 1
     emit(final, None)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.operators.triangles import triangles_of
@@ -36,6 +36,24 @@ def triangle_incidences(tris: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _numbered_incidences(edges: DataFrame, by: Sequence[str]):
+    """Triangles as integer pairs ``(tid, eid)``, plus the edge ids ``by..., u, v, eid``.
+
+    Iterative jobs then shuffle two longs per incidence instead of the vertex
+    ids (which may be long strings).  Both tables are checkpointed, so the ids
+    are fixed; incidences are partitioned by edge id for the joins that follow.
+    """
+    by = list(by)
+    keys = [*by, "u", "v"]
+    tris = checkpoint(
+        triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id())
+    )
+    named = triangle_incidences(tris, [*by, "tid"]).select("tid", *keys)
+    ids = checkpoint(named.select(*keys).distinct().withColumn("eid", F.monotonically_increasing_id()))
+    inc = checkpoint(named.join(ids, keys).select("tid", "eid").repartition("eid"))
+    return inc, ids
+
+
 def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., u, v, truss`` for every edge of a simple graph.
 
@@ -46,43 +64,52 @@ def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     replace it by the h-index of ``min(other two edges)`` over its triangles.
     Values only decrease, and the fixed point is ``truss - 2``.  Edges in no
     triangle have truss 2.
+
+    A round is: join incidences with edge values, gather the three values of
+    each triangle, emit to each edge the smaller value of the other two, count
+    per (edge, value) with map-side combining, and take the h-index of each
+    edge's small value histogram with an array fold.
     """
     by = list(by)
     keys = [*by, "u", "v"]
-    tris = _checkpoint(triangles_of(edges, by))
-    inc = triangle_incidences(tris, by)
-    value = _checkpoint(inc.groupBy(*keys).agg(F.count(F.lit(1)).alias("k")))
+    inc, ids = _numbered_incidences(edges, by)
+    value = checkpoint(inc.groupBy("eid").agg(F.count(F.lit(1)).alias("k")))
     total = value.agg(F.sum("k")).first()[0] or 0
-    per_triangle = Window.partitionBy(*by, "a", "b", "c")
-    per_edge = Window.partitionBy(*keys).orderBy(F.desc("m")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     while total:
-        vals = inc.join(value, keys)
-        ranked = vals.select(
-            *keys,
-            "k",
-            F.min("k").over(per_triangle).alias("lo"),
-            F.sort_array(F.collect_list("k").over(per_triangle))[1].alias("second"),
+        per_tri = inc.join(value, "eid").groupBy("tid").agg(
+            F.sort_array(F.collect_list(F.struct("k", "eid"))).alias("t")
         )
-        # Smallest value among the other two edges of the triangle.
-        other = ranked.select(
-            *keys, F.when(F.col("k") == F.col("lo"), F.col("second")).otherwise(F.col("lo")).alias("m")
+        t = F.col("t")
+        # The smallest value of the other two edges of the triangle.
+        offers = per_tri.select(
+            F.explode(
+                F.array(
+                    F.struct(t[0]["eid"].alias("eid"), t[1]["k"].alias("m")),
+                    F.struct(t[1]["eid"].alias("eid"), t[0]["k"].alias("m")),
+                    F.struct(t[2]["eid"].alias("eid"), t[0]["k"].alias("m")),
+                )
+            ).alias("o")
+        ).select("o.eid", "o.m")
+        hist = offers.groupBy("eid", "m").agg(F.count(F.lit(1)).alias("n"))
+        start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("h"))
+        h_index = F.aggregate(
+            F.sort_array(F.collect_list(F.struct("m", "n")), asc=False),
+            start,
+            lambda acc, x: F.struct(
+                (acc["seen"] + x["n"]).alias("seen"),
+                F.greatest(acc["h"], F.least(x["m"], acc["seen"] + x["n"])).alias("h"),
+            ),
+            lambda acc: acc["h"],
         )
-        hist = other.groupBy(*keys, "m").agg(F.count(F.lit(1)).alias("n"))
-        h = (
-            hist.select(*keys, "m", F.sum("n").over(per_edge).alias("at_least"))
-            .groupBy(*keys)
-            .agg(F.max(F.least("m", "at_least")).alias("k"))
-        )
-        nxt = _checkpoint(h)
+        nxt = checkpoint(hist.groupBy("eid").agg(h_index.alias("k")))
         new_total = nxt.agg(F.sum("k")).first()[0] or 0
         value, done = nxt, new_total == total
         total = new_total
         if done:
             break
+    truss = ids.join(value, "eid").select(*keys, "k")
     return (
-        edges.join(value, keys, "left")
+        edges.join(truss, keys, "left")
         .select(*keys, (F.coalesce("k", F.lit(0)) + 2).cast("int").alias("truss"))
     )
 
@@ -120,42 +147,60 @@ def triangle_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Two triangles are adjacent when they share an edge; every edge lying in a
     triangle gets the smallest edge ``(comp_u, comp_v)`` of its component.
-    Min-label propagation over triangles, with pointer jumping (a label adopts
-    its own label's label) so that long chains collapse quickly.
+
+    Edges get numeric ids in ``(by..., u, v)`` order (one sort), so the smallest
+    id of a component is its smallest edge.  Rounds of min-label propagation
+    over triangles then run on integer pairs: every edge and every label seen
+    in a triangle is hooked to the triangle's smallest label, and labels follow
+    their own label once more (pointer jumping), so long chains of triangles
+    collapse in few rounds.  Labels only decrease; the loop ends when a round
+    changes none.
     """
     by = list(by)
     keys = [*by, "u", "v"]
-    tris = _checkpoint(triangles_of(edges, by))
-    inc = triangle_incidences(tris, by)
-    label = _checkpoint(
-        inc.select(*keys).distinct().withColumn("lab", F.struct("u", "v"))
+    tris = checkpoint(
+        triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id())
     )
+    named = triangle_incidences(tris, [*by, "tid"]).select("tid", *keys)
+    ids = checkpoint(
+        named.select(*keys).distinct().orderBy(*keys).withColumn("eid", F.monotonically_increasing_id())
+    )
+    inc = checkpoint(named.join(ids, keys).select("tid", "eid").repartition("eid"))
+    label = checkpoint(ids.select("eid", F.col("eid").alias("l")))
     while True:
-        per_tri = (
-            inc.join(label, keys)
-            .groupBy(*by, "a", "b", "c")
-            .agg(F.min("lab").alias("tlab"))
+        seen = inc.join(label, "eid")
+        smallest = seen.groupBy("tid").agg(F.min("l").alias("m"))
+        offers = seen.join(smallest, "tid")
+        hooks = (
+            offers.select(F.col("eid").alias("x"), "m")
+            .unionByName(offers.select(F.col("l").alias("x"), "m"))
+            .groupBy("x")
+            .agg(F.min("m").alias("h"))
         )
-        spread = (
-            inc.join(per_tri, [*by, "a", "b", "c"])
-            .groupBy(*keys)
-            .agg(F.min("tlab").alias("lab"))
+        own = hooks.select(F.col("x").alias("eid"), F.col("h").alias("h_self"))
+        via = hooks.select(F.col("x").alias("l"), F.col("h").alias("h_label"))
+        hooked = (
+            label.join(own, "eid", "left")
+            .join(via, "l", "left")
+            .select("eid", F.least("l", F.coalesce("h_self", "l"), F.coalesce("h_label", "l")).alias("l"))
         )
-        # Pointer jumping: follow the label once more.
-        hop = label.select(*by, F.col("u").alias("lu"), F.col("v").alias("lv"), F.col("lab").alias("lab2"))
-        jumped = (
-            spread.select(*keys, "lab", F.col("lab.u").alias("lu"), F.col("lab.v").alias("lv"))
-            .join(hop, [*by, "lu", "lv"], "left")
-            .select(*keys, F.least("lab", F.coalesce("lab2", "lab")).alias("lab"))
+        hop = hooked.select(F.col("eid").alias("l"), F.col("l").alias("l2"))
+        jumped = hooked.join(hop, "l", "left").select(
+            "eid", F.least("l", F.coalesce("l2", "l")).alias("l")
         )
-        nxt = _checkpoint(jumped)
+        nxt = checkpoint(jumped)
         changed = (
-            nxt.join(label.withColumnRenamed("lab", "old"), keys)
-            .where(F.col("lab") != F.col("old"))
+            nxt.join(label.withColumnRenamed("l", "old"), "eid")
+            .where(F.col("l") != F.col("old"))
             .limit(1)
             .count()
         )
         label = nxt
         if not changed:
             break
-    return label.select(*keys, F.col("lab.u").alias("comp_u"), F.col("lab.v").alias("comp_v"))
+    comp = ids.select(F.col("eid").alias("l"), F.col("u").alias("comp_u"), F.col("v").alias("comp_v"))
+    return (
+        ids.join(label, "eid")
+        .join(comp, "l")
+        .select(*keys, "comp_u", "comp_v")
+    )

@@ -21,32 +21,28 @@ def vertex_profile(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
-    def part(df, vertex, degree, forward, tri):
-        return df.select(
-            *by,
-            vertex.alias("vertex"),
-            degree.alias("d"),
-            forward.alias("f"),
-            tri.alias("t"),
-        )
+    def credit(vertex, degree, forward, tri):
+        return F.struct(vertex.alias("x"), degree.alias("d"), forward.alias("f"), tri.alias("t"))
 
     rows = closing_rows(edges, by).where(F.size("common") > 0)
     n = F.size("common").cast("bigint")
-    apexes = rows.select(*by, F.explode("common").alias("w"))
-    parts = [
-        part(edges, F.col("u"), one, one, zero),
-        part(edges, F.col("v"), one, zero, zero),
-        part(rows, F.col("s"), zero, zero, n),
-        part(rows, F.col("t"), zero, zero, n),
-        part(apexes, F.col("w"), zero, zero, one),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(*by, "vertex").agg(
-        F.sum("d").alias("degree"),
-        F.sum("f").alias("forward_degree"),
-        F.sum("t").alias("triangles"),
+    # One explode per closing row: its edge's ends get all its triangles, each
+    # closing vertex gets one.
+    tri_credits = F.concat(
+        F.array(credit(F.col("s"), zero, zero, n), credit(F.col("t"), zero, zero, n)),
+        F.transform("common", lambda w: credit(w, zero, zero, one)),
+    )
+    edge_credits = F.array(credit(F.col("u"), one, one, zero), credit(F.col("v"), one, zero, zero))
+    found = rows.select(*by, F.explode(tri_credits).alias("c"))
+    ends = edges.select(*by, F.explode(edge_credits).alias("c"))
+    return (
+        found.unionByName(ends)
+        .groupBy(*by, F.col("c.x").alias("vertex"))
+        .agg(
+            F.sum("c.d").alias("degree"),
+            F.sum("c.f").alias("forward_degree"),
+            F.sum("c.t").alias("triangles"),
+        )
     )
 
 

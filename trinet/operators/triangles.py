@@ -74,6 +74,10 @@ def out_neighbours(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def closing_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return closing_rows_and_outs(edges, by)[0]
+
+
+def closing_rows_and_outs(edges: DataFrame, by: Sequence[str] = ()):
     """``by..., s, t, common``: for each oriented edge, the vertices closing it.
 
     ``common`` holds the out-neighbours shared by ``s`` and ``t``; each element
@@ -87,9 +91,10 @@ def closing_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     outs = checkpoint(out_neighbours(oriented_edges(edges, by), by))
     heads = outs.select(*by, "s", "outs", F.explode("outs").alias("t"))
     tails = outs.select(*by, F.col("s").alias("t"), F.col("outs").alias("outs_t"))
-    return heads.join(tails, [*by, "t"]).select(
+    rows = heads.join(tails, [*by, "t"]).select(
         *by, "s", "t", F.array_intersect("outs", "outs_t").alias("common")
     )
+    return rows, outs
 
 
 def triangles_of(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -131,43 +136,37 @@ def vertex_triangle_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFram
     by = list(by)
     rows = closing_rows(edges, by).where(F.size("common") > 0)
     n = F.size("common").cast("bigint")
-    ends = rows.select(*by, F.col("s").alias("vertex"), n.alias("n")).unionByName(
-        rows.select(*by, F.col("t").alias("vertex"), n.alias("n"))
-    )
-    apexes = rows.select(*by, F.explode("common").alias("vertex"), F.lit(1).cast("bigint").alias("n"))
-    zeros = edges.select(*by, F.col("u").alias("vertex"), F.lit(0).cast("bigint").alias("n")).unionByName(
-        edges.select(*by, F.col("v").alias("vertex"), F.lit(0).cast("bigint").alias("n"))
-    )
-    return (
-        ends.unionByName(apexes)
-        .unionByName(zeros)
-        .groupBy(*by, "vertex")
-        .agg(F.sum("n").alias("triangles"))
+    one = F.lit(1).cast("bigint")
+    # Each closing row credits its edge's ends with all its triangles and each
+    # closing vertex with one: a single explode, one pass over the rows.
+    credits = F.concat(
+        F.array(F.struct(F.col("s").alias("x"), n.alias("n")), F.struct(F.col("t").alias("x"), n.alias("n"))),
+        F.transform("common", lambda w: F.struct(w.alias("x"), one.alias("n"))),
     )
+    found = rows.select(*by, F.explode(credits).alias("c")).select(*by, F.col("c.x").alias("vertex"), "c.n")
+    zero = F.lit(0).cast("bigint")
+    ends = edges.select(*by, F.explode(F.array("u", "v")).alias("vertex"), zero.alias("n"))
+    return found.unionByName(ends).groupBy(*by, "vertex").agg(F.sum("n").alias("triangles"))
 
 
 def edge_triangle_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., u, v, support``: triangles containing each edge (0 allowed)."""
     by = list(by)
     rows = closing_rows(edges, by).where(F.size("common") > 0)
-    closed = rows.select(
-        *by,
-        F.least("s", "t").alias("u"),
-        F.greatest("s", "t").alias("v"),
-        F.size("common").cast("bigint").alias("n"),
+    one = F.lit(1).cast("bigint")
+
+    def edge(x, y, n):
+        return F.struct(F.least(x, y).alias("u"), F.greatest(x, y).alias("v"), n.alias("n"))
+
+    # The closing edge gets all its triangles; both other sides of each get one.
+    credits = F.concat(
+        F.array(edge(F.col("s"), F.col("t"), F.size("common").cast("bigint"))),
+        F.transform("common", lambda w: edge(F.col("s"), w, one)),
+        F.transform("common", lambda w: edge(F.col("t"), w, one)),
     )
-    sides = rows.select(*by, "s", "t", F.explode("common").alias("w"))
-    one = F.lit(1).cast("bigint").alias("n")
-    via_s = sides.select(*by, F.least("s", "w").alias("u"), F.greatest("s", "w").alias("v"), one)
-    via_t = sides.select(*by, F.least("t", "w").alias("u"), F.greatest("t", "w").alias("v"), one)
+    found = rows.select(*by, F.explode(credits).alias("c")).select(*by, "c.u", "c.v", "c.n")
     zeros = edges.select(*by, "u", "v", F.lit(0).cast("bigint").alias("n"))
-    return (
-        closed.unionByName(via_s)
-        .unionByName(via_t)
-        .unionByName(zeros)
-        .groupBy(*by, "u", "v")
-        .agg(F.sum("n").alias("support"))
-    )
+    return found.unionByName(zeros).groupBy(*by, "u", "v").agg(F.sum("n").alias("support"))
 
 
 def triangle_lists(tris: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -15,9 +15,7 @@ from trinet.operators.edges import simple_edges
 from trinet.functions.text import has_comma
 from trinet.operators.metrics import clustering, graph_triangle_stats, vertex_profile
 from trinet.operators.triangles import (
-    closing_rows,
-    oriented_edges,
-    out_neighbours,
+    closing_rows_and_outs,
     triangle_counts,
     triangle_lists,
     triangles_of,
@@ -236,12 +234,11 @@ def four_cliques_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     lowest-ranked vertices ``s -> t -> w`` plus a common out-neighbour of all
     three, so the extra work is one join of triangle rows with out-arrays.
     """
-    edges = _edges(spark, folder)
-    rows = closing_rows(edges, GRAPH).where(F.size("common") > 1)
-    tri = rows.select("graph_id", "s", "t", "common", F.explode("common").alias("w"))
-    outs_w = out_neighbours(oriented_edges(edges, GRAPH), GRAPH).select(
-        "graph_id", F.col("s").alias("w"), F.col("outs").alias("outs_w")
+    rows, outs = closing_rows_and_outs(_edges(spark, folder), GRAPH)
+    tri = rows.where(F.size("common") > 1).select(
+        "graph_id", "s", "t", "common", F.explode("common").alias("w")
     )
+    outs_w = outs.select("graph_id", F.col("s").alias("w"), F.col("outs").alias("outs_w"))
     found = tri.join(outs_w, ["graph_id", "w"]).select(
         "graph_id", "s", "t", "w", F.explode(F.array_intersect("common", "outs_w")).alias("q")
     )

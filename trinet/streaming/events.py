@@ -190,11 +190,16 @@ def maintain_edges(
 def stream_current_edges(
     spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
 ) -> DataFrame:
-    """The current edge set of every live graph: ``graph_id, u, v, added_at``."""
-    snaps, last = maintain_edges(spark, folder, out, glob=glob)
+    """The current edge set of every live graph: ``graph_id, u, v, added_at``.
+
+    The edge table holds present edges only: each micro-batch replaces the
+    rows of the graphs it touched, so removed edges are deleted from it (the
+    state snapshot keeps their last change to order late events).
+    """
+    snaps, last = maintain_edges(spark, folder, out, {"edges": _replace_graphs}, glob)
     if last is None:
         return spark.createDataFrame([], "graph_id STRING, u STRING, v STRING, added_at TIMESTAMP")
-    return _present(snaps.read("state", last))
+    return snaps.read("edges", last)
 
 
 def _replace_graphs(fresh: DataFrame, changed: DataFrame, before: DataFrame | None) -> DataFrame:

@@ -70,4 +70,4 @@ def test_closure_scores_rank_future_edges(spark, data_root):
     rows = scores.join(later.withColumn("y", F.lit(1)), ["graph_id", "u", "v"], "left").fillna(0, ["y"]).collect()
     assert sum(r.y for r in rows) > 10
     assert auc([r.y for r in rows], [r.score for r in rows]) >= 0.6
-    assert models.CLOSURE_CUTOFF == datetime.datetime(2026, 11, 20)
+    assert models.CLOSURE_CUTOFF == datetime.datetime(2026, 11, 20, tzinfo=datetime.timezone.utc)

@@ -23,9 +23,9 @@ from trinet.sources.tables import read_table
 from trinet.storage import checkpoint
 
 # Reviews before this instant may be used for training the spam model.
-SPAM_CUTOFF = datetime.datetime(2026, 11, 21)
+SPAM_CUTOFF = datetime.datetime(2026, 11, 21, tzinfo=datetime.timezone.utc)
 # The edge stream before this instant may be used by the closure model.
-CLOSURE_CUTOFF = datetime.datetime(2026, 11, 20)
+CLOSURE_CUTOFF = datetime.datetime(2026, 11, 20, tzinfo=datetime.timezone.utc)
 # The closure model learns from the week before its cutoff.
 CLOSURE_TRAINING_WINDOW = datetime.timedelta(days=7)
 # Common neighbours above this degree do not make a candidate pair.

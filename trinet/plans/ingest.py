@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.functions.text import has_comma
+from trinet.functions.text import field, has_comma, strip_line, strip_quotes
 from trinet.operators.edges import canonicalize, drop_loops, simple_edges
 from trinet.plans.common import (
     GRAPH,
@@ -81,25 +81,33 @@ def edge_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per registered file: lines, malformed, loops, usable edge lines, distinct edges."""
+    """Per registered file: lines, malformed, loops, usable edge lines, distinct edges.
+
+    Line kinds are counted in one aggregation over the lines; distinct edges
+    need their own de-duplication.
+    """
     manifest = manifest_table(spark, folder)
     lines = lines_table(spark, folder)
-    parsed = parse_edges(lines, keep=["source_path"])
-    counts = lines.groupBy("source_path").agg(
+    readable = has_comma(F.col("value"))
+    stripped = strip_line(F.col("value"))
+    src, dst = strip_quotes(field(stripped, 0)), strip_quotes(field(stripped, 1))
+    kinds = lines.select(
+        "source_path",
+        readable.alias("ok"),
+        F.when(readable, src == dst).alias("loop"),
+    ).groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(~has_comma(F.col("value")), 1)).alias("malformed_lines"),
-    )
-    kinds = parsed.groupBy("source_path").agg(
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("loop_lines"),
-        F.count(F.when(F.col("src") != F.col("dst"), 1)).alias("edge_lines"),
+        F.count(F.when(~F.col("ok"), 1)).alias("malformed_lines"),
+        F.count(F.when(F.col("loop"), 1)).alias("loop_lines"),
+        F.count(F.when(~F.col("loop"), 1)).alias("edge_lines"),
     )
+    parsed = parse_edges(lines, keep=["source_path"])
     distinct = simple_edges(parsed, by=["source_path"]).groupBy("source_path").agg(
         F.count(F.lit(1)).alias("distinct_edges")
     )
     zero = F.lit(0).cast("bigint")
     return (
         manifest.select("source_path", "graph_id")
-        .join(counts, "source_path", "left")
         .join(kinds, "source_path", "left")
         .join(distinct, "source_path", "left")
         .select(

@@ -162,6 +162,9 @@ def maintain_edges(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if snaps.committed(batch_id):
             return
+        # The micro-batch is read several times; keep it instead of re-running
+        # the stateful de-duplication.
+        batch.persist()
         prev = snaps.latest(before=batch_id)
         changes = _canonical(batch)
         latest = _last_events(changes)
@@ -182,6 +185,7 @@ def maintain_edges(
                 before = snaps.read(name, prev) if prev is not None else None
                 tables[name] = fn(present, changed, before)
         snaps.write(batch_id, tables)
+        batch.unpersist()
 
     _run(_unique(event_stream(spark, folder, glob)), sink, out)
     return snaps, snaps.latest()

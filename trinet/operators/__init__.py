@@ -2,6 +2,7 @@
 
 from trinet.operators.edges import canonicalize, drop_loops, simple_edges, union_edges
 from trinet.operators.neighborhoods import closing_edges, forward_adjacency, wedges
+from trinet.operators.suggestions import suggestions
 from trinet.operators.triangles import (
     closing_rows,
     edge_triangle_support,
@@ -23,6 +24,7 @@ __all__ = [
     "closing_edges",
     "forward_adjacency",
     "wedges",
+    "suggestions",
     "closing_rows",
     "edge_triangle_support",
     "oriented_edges",

@@ -14,6 +14,7 @@ from trinet.operators.edges import simple_edges
 from trinet.operators.neighborhoods import closing_edges as closing_edges_of
 from trinet.operators.neighborhoods import forward_adjacency as forward_adjacency_of
 from trinet.operators.neighborhoods import wedges as wedges_of
+from trinet.operators.suggestions import suggestions
 from trinet.operators.triangles import triangle_counts, triangles_of
 from trinet.plans.common import GRAPH, TABLE_EDGES_SQL
 from trinet.sources.tables import read_table
@@ -89,6 +90,23 @@ def closing_edges_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     return closing_edges_of(_per_tenant(spark, folder, reused=True), GRAPH)
 
 
+# Shared neighbours of larger degree are not counted by friend suggestions; see
+# trinet.operators.suggestions for why the bound keeps the job's cost linear in
+# the edges.
+FRIEND_DEGREE_BOUND = 1000
+
+
+def friend_suggestions_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and account, up to ten non-neighbours sharing the most neighbours.
+
+    ``graph_id, vertex, rank, suggestion, common``: the edges that would close
+    the most triangles.  Shared neighbours with more than
+    ``FRIEND_DEGREE_BOUND`` neighbours of their own are not counted, so a hub
+    account adds no quadratic pair expansion.
+    """
+    return suggestions(_per_tenant(spark, folder, reused=True), GRAPH, FRIEND_DEGREE_BOUND)
+
+
 def table_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: rows, null endpoints, loops, usable rows and distinct edges."""
     rows = _rows(spark, folder)
@@ -142,3 +160,17 @@ SELECT r.graph_id, count(*) AS rows,
        coalesce(max(d.n), 0) AS distinct_edges
 FROM edge_rows r LEFT JOIN (SELECT graph_id, count(*) AS n FROM te GROUP BY graph_id) d USING (graph_id)
 GROUP BY r.graph_id"""
+FRIEND_SUGGESTIONS_BOUNDED_SQL = TABLE_EDGES_SQL + """,
+spokes AS (SELECT graph_id, u AS x, v AS z FROM te UNION ALL SELECT graph_id, v, u FROM te),
+centres AS (SELECT graph_id, z FROM spokes GROUP BY graph_id, z HAVING count(*) <= """ + str(FRIEND_DEGREE_BOUND) + """),
+pairs AS (
+  SELECT a.graph_id, a.x, b.x AS y, count(*) AS common
+  FROM spokes a JOIN centres c USING (graph_id, z)
+  JOIN spokes b ON b.graph_id = a.graph_id AND b.z = a.z AND b.x <> a.x
+  GROUP BY a.graph_id, a.x, b.x),
+ranked AS (
+  SELECT p.*, row_number() OVER (PARTITION BY graph_id, x ORDER BY common DESC, y) AS rank
+  FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM spokes n WHERE n.graph_id = p.graph_id AND n.x = p.x AND n.z = p.y))
+SELECT graph_id, x AS vertex, CAST(rank AS INTEGER) AS rank, y AS suggestion, common
+FROM ranked WHERE rank <= 10"""

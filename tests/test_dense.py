@@ -3,7 +3,10 @@
 import itertools
 import random
 
+import pytest
+
 from tests import helpers
+from trinet.operators import dense
 from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
 from trinet.operators.edges import simple_edges
 
@@ -29,7 +32,11 @@ def per_graph(rows):
     return {g: helpers.simple(es) for g, es in graphs.items()}
 
 
-def test_truss_numbers(spark):
+@pytest.mark.parametrize("active_share", [0.0, 0.125, 1.0])
+def test_truss_numbers(spark, monkeypatch, active_share):
+    # 0 recomputes every edge in every round, 1 only edges near changed ones
+    # after the first round; all must reach the same truss numbers.
+    monkeypatch.setattr(dense, "ACTIVE_SHARE", active_share)
     rows = graph_rows(3)
     edges = simple_edges(spark.createDataFrame(rows, "graph_id STRING, src STRING, dst STRING"), by=["graph_id"])
     got = {(r.graph_id, r.u, r.v): r.truss for r in truss_numbers(edges, ["graph_id"]).collect()}

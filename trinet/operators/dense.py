@@ -54,6 +54,56 @@ def _numbered_incidences(edges: DataFrame, by: Sequence[str]):
     return inc, ids
 
 
+def _truss_round(inc: DataFrame, inc_by_tid: DataFrame, value: DataFrame, touched) -> DataFrame:
+    """One h-index round: new ``eid, k`` for the edges that need it.
+
+    With ``touched`` None every edge is recomputed.  Otherwise only edges in a
+    triangle with a ``touched`` edge (one whose value just changed) can change,
+    so only they and their triangles are read and shuffled; the semi-joins
+    run on the copy of the incidences partitioned by the matching key.
+    """
+    tris, targets = inc, None
+    if touched is not None:
+        hot = inc.join(touched, "eid", "left_semi").select("tid")
+        targets = inc_by_tid.join(hot, "tid", "left_semi").select("eid").distinct()
+        their = inc.join(targets, "eid", "left_semi").select("tid").distinct()
+        tris = inc_by_tid.join(their, "tid", "left_semi")
+    per_tri = tris.join(value, "eid").groupBy("tid").agg(
+        F.sort_array(F.collect_list(F.struct("k", "eid"))).alias("t")
+    )
+    t = F.col("t")
+    # The smallest value of the other two edges of the triangle.
+    offers = per_tri.select(
+        F.explode(
+            F.array(
+                F.struct(t[0]["eid"].alias("eid"), t[1]["k"].alias("m")),
+                F.struct(t[1]["eid"].alias("eid"), t[0]["k"].alias("m")),
+                F.struct(t[2]["eid"].alias("eid"), t[0]["k"].alias("m")),
+            )
+        ).alias("o")
+    ).select("o.eid", "o.m")
+    if targets is not None:
+        offers = offers.join(targets, "eid", "left_semi")
+    hist = offers.groupBy("eid", "m").agg(F.count(F.lit(1)).alias("n"))
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("h"))
+    h_index = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("m", "n")), asc=False),
+        start,
+        lambda acc, x: F.struct(
+            (acc["seen"] + x["n"]).alias("seen"),
+            F.greatest(acc["h"], F.least(x["m"], acc["seen"] + x["n"])).alias("h"),
+        ),
+        lambda acc: acc["h"],
+    )
+    return hist.groupBy("eid").agg(h_index.alias("k"))
+
+
+# A round recomputes only the edges near changed ones once fewer than this
+# share of the triangle edges changed in the previous round; before that a
+# full round is cheaper than the semi-joins that find the active edges.
+ACTIVE_SHARE = 0.125
+
+
 def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., u, v, truss`` for every edge of a simple graph.
 
@@ -68,45 +118,34 @@ def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A round is: join incidences with edge values, gather the three values of
     each triangle, emit to each edge the smaller value of the other two, count
     per (edge, value) with map-side combining, and take the h-index of each
-    edge's small value histogram with an array fold.
+    edge's small value histogram with an array fold.  Every round updates all
+    edges at once from the previous values, and late rounds, where few values
+    still change, touch only the triangles around the changed edges.  The loop
+    ends when a round changes no value.
     """
     by = list(by)
     keys = [*by, "u", "v"]
     inc, ids = _numbered_incidences(edges, by)
+    inc_by_tid = checkpoint(inc.repartition("tid"))
     value = checkpoint(inc.groupBy("eid").agg(F.count(F.lit(1)).alias("k")))
-    total = value.agg(F.sum("k")).first()[0] or 0
-    while total:
-        per_tri = inc.join(value, "eid").groupBy("tid").agg(
-            F.sort_array(F.collect_list(F.struct("k", "eid"))).alias("t")
+    edge_count = value.count()
+    touched = None
+    while edge_count:
+        fresh = _truss_round(inc, inc_by_tid, value, touched)
+        changed = checkpoint(
+            fresh.join(value.withColumnRenamed("k", "old"), "eid")
+            .where(F.col("k") != F.col("old"))
+            .select("eid", "k")
         )
-        t = F.col("t")
-        # The smallest value of the other two edges of the triangle.
-        offers = per_tri.select(
-            F.explode(
-                F.array(
-                    F.struct(t[0]["eid"].alias("eid"), t[1]["k"].alias("m")),
-                    F.struct(t[1]["eid"].alias("eid"), t[0]["k"].alias("m")),
-                    F.struct(t[2]["eid"].alias("eid"), t[0]["k"].alias("m")),
-                )
-            ).alias("o")
-        ).select("o.eid", "o.m")
-        hist = offers.groupBy("eid", "m").agg(F.count(F.lit(1)).alias("n"))
-        start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("h"))
-        h_index = F.aggregate(
-            F.sort_array(F.collect_list(F.struct("m", "n")), asc=False),
-            start,
-            lambda acc, x: F.struct(
-                (acc["seen"] + x["n"]).alias("seen"),
-                F.greatest(acc["h"], F.least(x["m"], acc["seen"] + x["n"])).alias("h"),
-            ),
-            lambda acc: acc["h"],
-        )
-        nxt = checkpoint(hist.groupBy("eid").agg(h_index.alias("k")))
-        new_total = nxt.agg(F.sum("k")).first()[0] or 0
-        value, done = nxt, new_total == total
-        total = new_total
-        if done:
+        n_changed = changed.count()
+        if not n_changed:
             break
+        value = checkpoint(
+            value.join(changed.withColumnRenamed("k", "new"), "eid", "left").select(
+                "eid", F.coalesce("new", "k").alias("k")
+            )
+        )
+        touched = changed.select("eid") if n_changed < ACTIVE_SHARE * edge_count else None
     truss = ids.join(value, "eid").select(*keys, "k")
     return (
         edges.join(truss, keys, "left")

@@ -40,8 +40,10 @@ def _numbered_incidences(edges: DataFrame, by: Sequence[str]):
     """Triangles as integer pairs ``(tid, eid)``, plus the edge ids ``by..., u, v, eid``.
 
     Iterative jobs then shuffle two longs per incidence instead of the vertex
-    ids (which may be long strings).  Both tables are checkpointed, so the ids
-    are fixed; incidences are partitioned by edge id for the joins that follow.
+    ids (which may be long strings).  Every edge of the simple graph is
+    numbered, including edges in no triangle.  Both tables are checkpointed, so
+    the ids are fixed; incidences are partitioned by edge id for the joins
+    that follow.
     """
     by = list(by)
     keys = [*by, "u", "v"]
@@ -49,7 +51,7 @@ def _numbered_incidences(edges: DataFrame, by: Sequence[str]):
         triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id())
     )
     named = triangle_incidences(tris, [*by, "tid"]).select("tid", *keys)
-    ids = checkpoint(named.select(*keys).distinct().withColumn("eid", F.monotonically_increasing_id()))
+    ids = checkpoint(edges.select(*keys).withColumn("eid", F.monotonically_increasing_id()))
     inc = checkpoint(named.join(ids, keys).select("tid", "eid").repartition("eid"))
     return inc, ids
 
@@ -146,10 +148,8 @@ def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             )
         )
         touched = changed.select("eid") if n_changed < ACTIVE_SHARE * edge_count else None
-    truss = ids.join(value, "eid").select(*keys, "k")
-    return (
-        edges.join(truss, keys, "left")
-        .select(*keys, (F.coalesce("k", F.lit(0)) + 2).cast("int").alias("truss"))
+    return ids.join(value, "eid", "left").select(
+        *keys, (F.coalesce("k", F.lit(0)) + 2).cast("int").alias("truss")
     )
 
 

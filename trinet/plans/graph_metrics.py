@@ -132,6 +132,39 @@ def transitivity_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _total(column: str):
+    """The sum of ``column`` as a long, 0 over no values."""
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(column)
+
+
+def triangles_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manifest collection: ``collection, graphs, edges, triangles, triples, transitivity``.
+
+    Compares graph families: the per-graph counts of the registered graphs
+    are summed over each collection, and transitivity is ``3 * triangles /
+    triples`` of the sums (null without triples).  A graph whose files name
+    several collections counts in each; graphs without edges count as graphs
+    with zero edges.  The graph-to-collection table has one row per graph and
+    collection, so its join with the per-graph counts is small.
+    """
+    members = manifest_table(spark, folder).select("collection", "graph_id").distinct()
+    stats = _graph_stats(spark, folder)
+    sums = (
+        members.join(stats, GRAPH, "left")
+        .groupBy("collection")
+        .agg(
+            F.count(F.lit(1)).alias("graphs"),
+            _total("edges"),
+            _total("triangles"),
+            _total("triples"),
+        )
+    )
+    return sums.withColumn(
+        "transitivity",
+        F.when(F.col("triples") > 0, 3.0 * F.col("triangles") / F.col("triples")),
+    )
+
+
 def triple_counts_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Connected triples per graph, split into closed (in triangles) and open ones."""
     stats = _graph_stats(spark, folder)
@@ -440,3 +473,11 @@ SELECT gf.graph_id, gf.files, CAST(gf.lines AS BIGINT) AS lines,
        coalesce(s.vertices, 0) AS vertices, CAST(coalesce(s.edges, 0) AS BIGINT) AS edges,
        CAST(coalesce(s.triangles, 0) AS BIGINT) AS triangles
 FROM gf LEFT JOIN stats s USING (graph_id)"""
+TRIANGLES_BY_COLLECTION_SQL = GRAPH_EDGES_SQL + ", " + _GRAPH_STATS_SQL + """
+SELECT c.collection, count(*) AS graphs,
+       CAST(coalesce(sum(s.edges), 0) AS BIGINT) AS edges,
+       CAST(coalesce(sum(s.triangles), 0) AS BIGINT) AS triangles,
+       CAST(coalesce(sum(s.triples), 0) AS BIGINT) AS triples,
+       CASE WHEN coalesce(sum(s.triples), 0) > 0 THEN 3.0 * sum(s.triangles) / sum(s.triples) END AS transitivity
+FROM (SELECT DISTINCT collection, graph_id FROM graph_files) c LEFT JOIN stats s USING (graph_id)
+GROUP BY c.collection"""

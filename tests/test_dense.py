@@ -7,7 +7,7 @@ import pytest
 
 from tests import helpers
 from trinet.operators import dense
-from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
+from trinet.operators.dense import triangle_components, triangle_core, truss_communities, truss_numbers
 from trinet.operators.edges import simple_edges
 
 
@@ -85,3 +85,34 @@ def test_triangle_components(spark):
                     parent[max(ra, rb)] = min(ra, rb)
         want.update({(g,) + e: find(e) for e in parent})
     assert got == want
+
+
+def components_of(es):
+    """Brute-force triangle-connected components: edge -> smallest edge of its component."""
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b, c in helpers.triangles(es):
+        for e in ((a, c), (b, c)):
+            ra, rb = find((a, b)), find(e)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    return {e: find(e) for e in parent}
+
+
+@pytest.mark.parametrize("k", [3, 4, 5])
+def test_truss_communities(spark, k):
+    rows = graph_rows(7)
+    edges = simple_edges(spark.createDataFrame(rows, "graph_id STRING, src STRING, dst STRING"), by=["graph_id"])
+    got = {(r.graph_id, r.u, r.v): (r.comp_u, r.comp_v) for r in truss_communities(edges, ["graph_id"], k).collect()}
+    want = {}
+    for g, es in per_graph(rows).items():
+        t = helpers.truss(es)
+        core = [e for e in es if t.get(e, 2) >= k]
+        want.update({(g,) + e: c for e, c in components_of(core).items()})
+    assert got == want
+    assert any(c != e[1:] for e, c in got.items())

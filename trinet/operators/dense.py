@@ -243,3 +243,20 @@ def triangle_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .join(comp, "l")
         .select(*keys, "comp_u", "comp_v")
     )
+
+
+def truss_communities(edges: DataFrame, by: Sequence[str] = (), k: int = 5) -> DataFrame:
+    """``by..., u, v, comp_u, comp_v``: the k-truss communities of every graph.
+
+    The edges of the k-truss (truss number at least ``k``) are grouped into
+    communities of k-truss triangles linked through shared edges (Huang et
+    al., SIGMOD 2014), each labelled by its smallest edge.  With ``k >= 3``
+    every k-truss edge lies in a triangle of the k-truss, so every one of them
+    gets a community; edges outside the k-truss have no row.  The k-truss is
+    materialised once, then :func:`triangle_components` runs on it.
+    """
+    if k < 3:
+        raise ValueError("truss communities need k >= 3")
+    by = list(by)
+    core = checkpoint(truss_numbers(edges, by).where(F.col("truss") >= k).select(*by, "u", "v"))
+    return triangle_components(core, by)

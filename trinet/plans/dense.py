@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
+from trinet.operators.dense import triangle_components, triangle_core, truss_communities as communities_of, truss_numbers
 from trinet.plans.common import GRAPH, graph_edge_table
 
 
@@ -46,3 +46,9 @@ def vertex_triangle_core(spark: SparkSession, folder: str, k: int = 3) -> DataFr
 def triangle_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Edges grouped into communities of triangles sharing edges, labelled by their smallest edge."""
     return triangle_components(_edges(spark, folder), GRAPH)
+
+
+def truss_communities(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The dense communities of each graph: its k-truss (default the 5-truss) split
+    into triangle-connected communities, ``graph_id, u, v, comp_u, comp_v``."""
+    return communities_of(_edges(spark, folder), GRAPH, k)

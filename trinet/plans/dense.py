@@ -1,11 +1,12 @@
-"""Dense-subgraph jobs over the registered file graphs: trusses, cores, components."""
+"""Dense-subgraph jobs over the registered file graphs: trusses, truss communities, cores, components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.operators.dense import triangle_components, triangle_core, truss_communities as communities_of, truss_numbers
+from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
+from trinet.operators.dense import truss_communities as communities_of
 from trinet.plans.common import GRAPH, graph_edge_table
 
 

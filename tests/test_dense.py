@@ -47,17 +47,28 @@ def test_truss_numbers(spark, monkeypatch, active_share):
     assert got == want
 
 
-def test_triangle_core(spark):
-    rows = graph_rows(5)
+def random_rows(seed, p=0.3):
+    rng = random.Random(seed)
+    rows = []
+    for g in ("r1", "r2"):
+        verts = [f"{g}-{i}" for i in range(18)]
+        rows += [(g, s, d) for s, d in itertools.combinations(verts, 2) if rng.random() < p]
+    return rows
+
+
+@pytest.mark.parametrize("k", [1, 3, 5])
+@pytest.mark.parametrize("source", ["blocks", "random"])
+def test_triangle_core(spark, k, source):
+    rows = graph_rows(5) if source == "blocks" else random_rows(11)
     edges = simple_edges(spark.createDataFrame(rows, "graph_id STRING, src STRING, dst STRING"), by=["graph_id"])
-    got = {(r.graph_id, r.vertex): r.triangles for r in triangle_core(edges, ["graph_id"], 3).collect()}
+    got = {(r.graph_id, r.vertex): r.triangles for r in triangle_core(edges, ["graph_id"], k).collect()}
     want = {}
     for g, es in per_graph(rows).items():
         alive = set(helpers.adjacency(es))
         while True:
             sub = {(u, v) for u, v in es if u in alive and v in alive}
             counts = {x: sum(1 for t in helpers.triangles(sub) if x in t) for x in alive}
-            weak = {x for x, c in counts.items() if c < 3}
+            weak = {x for x, c in counts.items() if c < k}
             if not weak:
                 break
             alive -= weak

@@ -19,10 +19,6 @@ from trinet.operators.triangles import triangles_of
 from trinet.storage import checkpoint
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return checkpoint(df)
-
-
 def triangle_incidences(tris: DataFrame, by: Sequence[str]) -> DataFrame:
     """``by..., a, b, c, u, v``: each triangle with each of its three edges."""
     by = list(by)
@@ -159,26 +155,40 @@ def triangle_core(edges: DataFrame, by: Sequence[str] = (), k: int = 3) -> DataF
 
     Peels vertices with fewer than ``k`` triangles among the survivors until
     none is left to remove; triangles touching a removed vertex are dropped.
+
+    Peeling is incremental.  Triangles are numbered once and kept twice:
+    partitioned by triangle id, and as corners partitioned by vertex.  A
+    round reads only the triangles of the vertices it removes, keeps those
+    whose corners were all still alive (the others were dropped earlier),
+    and subtracts them from the per-vertex counts.  Each vertex is removed
+    once, so all rounds together read each triangle at most three times.
     """
     by = list(by)
-    alive = _checkpoint(triangles_of(edges, by))
+    keys = [*by, "vertex"]
 
-    def counts(tris):
-        return (
-            tris.select(*by, F.explode(F.array("a", "b", "c")).alias("vertex"))
-            .groupBy(*by, "vertex")
-            .agg(F.count(F.lit(1)).alias("triangles"))
-        )
+    def corners_of(tris):
+        return tris.select("tid", *by, F.explode(F.array("a", "b", "c")).alias("vertex"))
 
+    tris = checkpoint(
+        triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id()).repartition("tid")
+    )
+    corners = checkpoint(corners_of(tris).repartition(*keys))
+    count = checkpoint(corners.groupBy(*keys).agg(F.count(F.lit(1)).alias("triangles")))
     while True:
-        weak = counts(alive).where(F.col("triangles") < k).select(*by, "vertex")
-        weak = _checkpoint(weak)
+        weak = checkpoint(count.where(F.col("triangles") < k).select(*keys))
         if weak.isEmpty():
             break
-        for end in ("a", "b", "c"):
-            alive = alive.join(weak.withColumnRenamed("vertex", end), [*by, end], "left_anti")
-        alive = _checkpoint(alive)
-    return counts(alive)
+        hit = corners.join(weak, keys, "left_semi").select("tid").distinct()
+        touched = tris.join(hit, "tid", "left_semi")
+        gone_before = corners_of(touched).join(count, keys, "left_anti").select("tid")
+        lost = touched.join(gone_before, "tid", "left_anti")
+        minus = corners_of(lost).groupBy(*keys).agg(F.count(F.lit(1)).alias("lost"))
+        count = checkpoint(
+            count.join(weak, keys, "left_anti")
+            .join(minus, keys, "left")
+            .select(*keys, (F.col("triangles") - F.coalesce("lost", F.lit(0))).alias("triangles"))
+        )
+    return count.where(F.col("triangles") > 0)
 
 
 def triangle_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

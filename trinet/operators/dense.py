@@ -175,7 +175,8 @@ def triangle_core(edges: DataFrame, by: Sequence[str] = (), k: int = 3) -> DataF
     corners = checkpoint(corners_of(tris).repartition(*keys))
     count = checkpoint(corners.groupBy(*keys).agg(F.count(F.lit(1)).alias("triangles")))
     while True:
-        weak = checkpoint(count.where(F.col("triangles") < k).select(*keys))
+        # A filter over the checkpointed counts: cheap to read again in both joins.
+        weak = count.where(F.col("triangles") < k).select(*keys)
         if weak.isEmpty():
             break
         hit = corners.join(weak, keys, "left_semi").select("tid").distinct()

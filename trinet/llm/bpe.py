@@ -19,6 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from trinet.llm.batches import row_slices, texts
+from trinet.llm.tables import with_fields
 
 # How the byte-level pre-tokeniser splits a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -171,5 +172,4 @@ def with_token_ids(df: DataFrame, tokenizer_path: str, text: str = "text", ids:
                     [*rows.schema.names, ids, decoded],
                 )
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.mapInArrow(encode, f"{kinds}, `{ids}` binary, `{decoded}` string")
+    return df.mapInArrow(encode, with_fields(df, f"`{ids}` binary, `{decoded}` string"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trinet.llm.batches import row_slices, texts
+from trinet.llm.tables import with_fields
 
 # A comment, an element whose content is no text, a tag, or a declaration.
 _MARKUP = re.compile(
@@ -228,5 +229,4 @@ def with_main_text(df: DataFrame, page: str = "html", name: str = "text", tree:
                 found = pa.array([main_text(p, tree) for p in texts(rows, page)], pa.string())
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), found], [*others, name])
 
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema.fields if f.name != page)
-    return df.mapInArrow(extract, f"{kinds}`{name}` string")
+    return df.mapInArrow(extract, with_fields(df.drop(page), f"`{name}` string"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.llm.batches import row_slices, texts
+from trinet.llm.tables import with_fields
 
 UNKNOWN = "und"
 # Training texts per language, on average; whole texts, drawn at random with a fixed seed.
@@ -154,5 +155,4 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
                     [*rows.schema.names, "lang_pred", "score"],
                 )
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.mapInArrow(predict, f"{kinds}, lang_pred string, score double")
+    return df.mapInArrow(predict, with_fields(df, "lang_pred string, score double"))

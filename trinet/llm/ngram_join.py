@@ -173,7 +173,7 @@ def _join_blocks(members: DataFrame, similarity: int) -> DataFrame:
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           similarity: int = SIMILARITY, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Per document: its id, n_shingles, and component_id, the smallest id in its group.
+    """Per document: its id, n_shingles, component_id (the smallest id in its group), text_key and group_key.
 
     Documents are linked when the Jaccard similarity of their sets of 5-word
     shingles is ``similarity`` per cent or more; a group is what links connect.  A
@@ -264,10 +264,10 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         groups = connected_components(links.union(more))
 
     group = F.coalesce("component", "set_id")
-    named = described.select("doc_id", F.col("n").alias("n_shingles"), "set_id").join(
+    named = described.select("doc_id", F.col("n").alias("n_shingles"), "text_key", "set_id").join(
         groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left"
-    ).select("doc_id", "n_shingles", group.alias("group"))
-    smallest = named.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    ).select("doc_id", "n_shingles", "text_key", group.alias("group_key"))
+    smallest = named.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
+    return named.join(smallest, "group_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "group_key"
     )

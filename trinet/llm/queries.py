@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.llm import bpe, html_text, language, token_counts, top_k, warc
+from trinet.llm import bpe, html_text, language, leaks, ngram_join, repeated_text, token_counts, top_k, warc
 from trinet.storage import work_dir
 
 TOKEN_LIMIT = 4096
@@ -21,6 +21,28 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once in the corpus."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(documents).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of each document among those that share 80 per cent or more of their 5-word shingles."""
+    return ngram_join.near_duplicate_groups(_table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, one row for each document and item."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return leaks.find_leaks(documents, _table(spark, folder, "benchmark"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under the 32k-piece model, and whether it exceeds a context of 4096."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")

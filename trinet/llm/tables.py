@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trinet.storage import checkpoint
+from trinet.storage import checkpoint, work_dir
 
 # A table of keys or short rows with at most this many rows is sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -17,6 +18,18 @@ def join_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def with_fields(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` with the fields of a DDL string after its own."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of the links (a, b) can reach: columns node, component.
 

@@ -17,6 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from trinet.llm.batches import row_slices, texts
+from trinet.llm.tables import with_fields
 
 SPACE = "▁"
 # A word with the blanks before it.  No piece of the model continues past a word's end.
@@ -138,5 +139,4 @@ def with_token_counts(df: DataFrame, model_path: str, text: str = "text", name:
                     [*rows.columns, pa.array(counts, pa.int64())], [*rows.schema.names, name]
                 )
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.mapInArrow(count, f"{kinds}, `{name}` bigint")
+    return df.mapInArrow(count, with_fields(df, f"`{name}` bigint"))

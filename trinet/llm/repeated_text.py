@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinet.llm.batches import row_slices, utf8
+from trinet.llm.batches import row_slices, texts, utf8
 from trinet.llm.tables import with_fields, write_table
 
 LENGTH = 400  # bytes
@@ -61,7 +61,8 @@ def _buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _whole(bucket: np.ndarray, start: np.ndarray, end: np.ndarray, depth: int) -> np.ndarray:
     """Buckets of the strings from ``start`` to ``end``, of one to three times ``depth`` bytes."""
     last = end - depth
-    return _pair(_pair(bucket[start], bucket[(start + last) // 2]), _pair(bucket[last], (end - start).astype(np.uint64)))
+    halves = _pair(bucket[start], bucket[(start + last) // 2])
+    return _pair(halves, _pair(bucket[last], (end - start).astype(np.uint64)))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -101,7 +102,8 @@ def _first_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iter
         text = np.searchsorted(offsets, start + at, side="right") - 1
         inside = start + at < ends[text]
         text, start, size = text[inside], start[inside], size[inside]
-        yield text, start + at - offsets[text], size, short[anchor[start]], _whole(bucket, start, start + size + length - 1, depth)
+        whole = _whole(bucket, start, start + size + length - 1, depth)
+        yield text, start + at - offsets[text], size, short[anchor[start]], whole
 
 
 def _finer_stretches(data: np.ndarray, offsets: np.ndarray, cores: np.ndarray, length: int,
@@ -144,12 +146,13 @@ def _list_stretches(holders: DataFrame, length: int, step: int | None) -> DataFr
                     found = [_finer_stretches(data, offsets, cores, length, step)]
                 for text, at, size, core, whole in found:
                     own = rows.select(_PLACE).take(pa.array(text))
+                    named = [at, size, core.view(np.int64), whole.view(np.int64)]
                     yield pa.RecordBatch.from_arrays(
-                        [*own.columns, pa.array(at), pa.array(size), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
-                        [*_PLACE, "at", "size", "core", "whole"],
+                        [*own.columns, *map(pa.array, named)], [*_PLACE, "at", "size", "core", "whole"]
                     )
 
-    return holders.mapInArrow(find, with_fields(holders.select(*_PLACE), "at bigint, size bigint, core bigint, whole bigint"))
+    schema = with_fields(holders.select(*_PLACE), "at bigint, size bigint, core bigint, whole bigint")
+    return holders.mapInArrow(find, schema)
 
 
 def _settle(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -225,24 +228,25 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
     removes characters that a cut would split.  Rows that repeat an id and text each
     count as an occurrence.  ``length`` must be at least 80.
     """
-    if length < 80:
-        raise ValueError("length must be at least 80")
+    if not 80 <= length <= _PIECE:
+        raise ValueError(f"length must be from 80 to {_PIECE}")
     df = df.drop(*({"kept", "n_removed", "n_spans"} - {doc_id, text}))
-    data = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    data = F.coalesce(text, F.lit(""))
     key = F.xxhash64(data)
-    texts = df.select(F.col(doc_id).alias("doc_id"), key.alias("text_key"), data.cast("binary").alias("data"))
+    documents = df.select(F.col(doc_id).alias("doc_id"), key.alias("text_key"), data.cast("binary").alias("data"))
     runs = (
-        find_repeats(texts.where(F.octet_length("data") >= length), length)
+        find_repeats(documents.where(F.octet_length("data") >= length), length)
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
         .select(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"), "runs")
     )
-    joined = df.select(F.struct(*df.columns).alias("row"), key.alias("text_key"), data.cast("binary").alias("data"))
-    joined = joined.join(runs, F.col(f"row.{doc_id}").eqNullSafe(F.col("run_id")) & (F.col("text_key") == F.col("run_key")), "left")
+    rows = df.select(F.struct(*df.columns).alias("row"), key.alias("text_key"))
+    same = F.col(f"row.{doc_id}").eqNullSafe(F.col("run_id")) & (F.col("text_key") == F.col("run_key"))
+    joined = rows.join(runs, same, "left").select("row", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch, "data"):
-                before = rows.column("data").to_pylist()
+            for rows in row_slices(batch.append_column("data", batch.column("row").field(text)), "data"):
+                before = [value.encode() for value in texts(rows, "data")]
                 after = [
                     _cut_away(data, runs, length, whole_characters) if runs else (data, 0)
                     for data, runs in zip(before, rows.column("runs").to_pylist())
@@ -257,4 +261,4 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
                 )
 
     schema = with_fields(joined.select("row"), "kept binary, n_removed bigint, n_spans bigint")
-    return joined.select("row", "data", "runs").mapInArrow(cut, schema).select("row.*", "kept", "n_removed", "n_spans")
+    return joined.mapInArrow(cut, schema).select("row.*", "kept", "n_removed", "n_spans")

@@ -29,6 +29,8 @@ SAMPLED_TEXTS = 10_000
 FREQUENT_IN = 4
 # Shingles of all sets that a task joins at once.
 BLOCK_SHINGLES = 4_000_000
+# Sets that share a hub are first told apart by their first shingles, if they are so many at most.
+SPLIT_SETS = 2_000
 
 _FREQUENT = np.uint64(1 << 63)
 
@@ -78,6 +80,71 @@ def _frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return number[by_number], place[by_number]
 
 
+def possible_groups(prefixes: list[np.ndarray], sizes: np.ndarray, similarity: int) -> np.ndarray:
+    """A label for each set; sets with different labels cannot be similar, however they are connected.
+
+    ``prefixes`` holds the first numbers of each set.  Up to the smaller of two
+    last numbers the overlap is known; beyond it, at most the rest of the smaller
+    set is shared.
+    """
+    flat, dense = np.unique(np.concatenate(prefixes), return_inverse=True)
+    length = np.array([len(p) for p in prefixes])
+    starts = np.cumsum(length) - length
+    last = dense[starts + length - 1]
+    labels = np.arange(len(prefixes))
+    mark = np.zeros(len(flat), bool)
+    for i in range(len(prefixes) - 1):
+        own, at = dense[starts[i] : starts[i] + length[i]], starts[i + 1]
+        mark[own] = True
+        both = np.add.reduceat(mark[dense[at:]], starts[i + 1 :] - at, dtype=np.int64)
+        mark[own] = False
+        passed = np.add.reduceat(dense[at:] <= last[i], starts[i + 1 :] - at, dtype=np.int64)
+        own_passed = np.searchsorted(own, last[i + 1 :], side="right")
+        most = both + np.minimum(sizes[i] - own_passed, sizes[i + 1 :] - passed)
+        near = (both > 0) & (most * (100 + similarity) >= similarity * (sizes[i] + sizes[i + 1 :]))
+        joined = np.unique(np.r_[labels[i], labels[i + 1 :][near]])
+        if len(joined) > 1:
+            labels[np.isin(labels, joined)] = joined[0]
+    return labels
+
+
+def _split_hubs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Split the sets of each hub into groups that may hold similar sets; each has a hub of its own.
+
+    Hubs with too many sets for this stay whole.
+    """
+    few = members.groupBy("hub").agg((F.count("*") <= SPLIT_SETS).alias("few"))
+    members = checkpoint(members.join(few, "hub"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, held = None, []
+
+        def groups() -> pa.RecordBatch:
+            ids, sizes = (np.array([row[c] for row in held], np.int64) for c in ("set_id", "n"))
+            labels = possible_groups([np.array(row["prefix"]).view(np.uint64) for row in held], sizes, similarity)
+            _, group, count = np.unique(labels, return_inverse=True, return_counts=True)
+            first = np.full(len(count), np.iinfo(np.int64).max)
+            np.minimum.at(first, group, ids)
+            kept = count[group] > 1
+            return pa.RecordBatch.from_arrays(
+                [pa.array(x[kept]) for x in (first[group], ids, sizes)], ["hub", "set_id", "n"]
+            )
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["hub"] != hub:
+                    if held:
+                        yield groups()
+                    hub, held = row["hub"], []
+                held.append(row)
+        if held:
+            yield groups()
+
+    with_prefix = sets.select("set_id", "prefix").join(join_side(members.where("few").select("hub", "set_id", "n")), "set_id")
+    parts = with_prefix.repartition("hub").sortWithinPartitions("hub").mapInArrow(split, "hub bigint, set_id bigint, n bigint")
+    return checkpoint(parts.union(members.where("NOT few").select("hub", "set_id", "n")).distinct())
+
+
 def similar_sets(sets: list[np.ndarray], similarity: int, joined: list[int] | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets with a Jaccard similarity of ``similarity`` per cent or more.
 
@@ -224,11 +291,12 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     hubs = join_side(
         keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     )
-    members = checkpoint(keys.join(hubs, "key").select("hub", "set_id", "n").distinct())
-    wanted = sets.select("set_id", "text_key").join(join_side(members.select("set_id").distinct()), "set_id", "left_semi")
+    members = _split_hubs(keys.join(hubs, "key").select("hub", "set_id", "n").distinct(), sets, similarity)
+    wanted = sets.join(join_side(members.select("set_id").distinct()), "set_id", "left_semi")
+    # Copies of a text spell out the same set more than once; a task keeps one.
     numbers = checkpoint(
         documents.join(join_side(wanted.select("text_key").distinct()), "text_key", "left_semi").select("text")
-        .mapInArrow(spell_out, "set_id bigint, numbers binary").groupBy("set_id").agg(F.any_value("numbers").alias("numbers"))
+        .mapInArrow(spell_out, "set_id bigint, numbers binary").dropDuplicates(["set_id"])
     )
 
     # The sets of a hub that are too many for one task are joined in blocks, each with the hub.

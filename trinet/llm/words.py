@@ -17,6 +17,7 @@ _PIECE = 1 << 20
 
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One 64-bit hash of two, their order included."""
+    b = np.atleast_1d(b)
     x = a * np.uint64(0xD6E8FEB86659FD93) + (b ^ (b >> np.uint64(31))) * np.uint64(0xA0761D6478BD642F)
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xE7037ED1A0B428DB)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.llm.batches import row_slices, utf8
-from trinet.llm.tables import connected_components, join_side
+from trinet.llm.tables import connected_components, join_side, with_fields, write_table
 from trinet.llm.words import mix, shingles, word_hashes
 from trinet.storage import checkpoint
 
@@ -108,7 +108,13 @@ def possible_groups(prefixes: list[np.ndarray], sizes: np.ndarray, similarity: i
     return labels
 
 
-def _split_hubs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _at(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``documents`` that ``wanted`` names by at_id and at_key, with its other columns."""
+    same = F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("text_key") == F.col("at_key"))
+    return documents.join(join_side(wanted), same)
+
+
+def _split_hubs(members: DataFrame, described: DataFrame, similarity: int) -> DataFrame:
     """Split the sets of each hub into groups that may hold similar sets; each has a hub of its own.
 
     Hubs with too many sets for this stay whole.
@@ -121,14 +127,14 @@ def _split_hubs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFra
 
         def groups() -> pa.RecordBatch:
             ids, sizes = (np.array([row[c] for row in held], np.int64) for c in ("set_id", "n"))
-            labels = possible_groups([np.array(row["prefix"]).view(np.uint64) for row in held], sizes, similarity)
-            _, group, count = np.unique(labels, return_inverse=True, return_counts=True)
+            prefixes = [np.array(row["prefix"], np.int32).view(np.uint32) for row in held]
+            _, group, count = np.unique(
+                possible_groups(prefixes, sizes, similarity), return_inverse=True, return_counts=True
+            )
             first = np.full(len(count), np.iinfo(np.int64).max)
             np.minimum.at(first, group, ids)
             kept = count[group] > 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(x[kept]) for x in (first[group], ids, sizes)], ["hub", "set_id", "n"]
-            )
+            return pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (first[group], ids)], ["hub", "set_id"])
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -140,9 +146,12 @@ def _split_hubs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFra
         if held:
             yield groups()
 
-    with_prefix = sets.select("set_id", "prefix").join(join_side(members.where("few").select("hub", "set_id", "n")), "set_id")
-    parts = with_prefix.repartition("hub").sortWithinPartitions("hub").mapInArrow(split, "hub bigint, set_id bigint, n bigint")
-    return checkpoint(parts.union(members.where("NOT few").select("hub", "set_id", "n")).distinct())
+    # Half of each number is enough here: it keeps the order, and a clash only makes sets look nearer.
+    short = F.transform("prefix", lambda x: F.when(x < 0, x.bitwiseAND(2**31 - 1) - 2**31).otherwise(F.shiftright(x, 32)).cast("int"))
+    wanted = members.where("few").select("hub", "at_id", "at_key")
+    rows = _at(described, wanted).select("hub", "set_id", "n", short.alias("prefix"))
+    parts = rows.repartition("hub").sortWithinPartitions("hub").mapInArrow(split, "hub bigint, set_id bigint")
+    return checkpoint(parts.union(members.where("NOT few").select("hub", "set_id")).distinct())
 
 
 def similar_sets(sets: list[np.ndarray], similarity: int, joined: list[int] | None = None) -> list[tuple[int, int]]:
@@ -209,8 +218,8 @@ def similar_sets(sets: list[np.ndarray], similarity: int, joined: list[int] | No
     return links
 
 
-def _join_blocks(members: DataFrame, similarity: int) -> DataFrame:
-    """Links (a, b) between the sets of each task; members: task, set_id, numbers, joined."""
+def _join_blocks(spelled: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between the sets of each task; spelled: task, set_id, joined, numbers."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, held = None, {}
@@ -234,8 +243,7 @@ def _join_blocks(members: DataFrame, similarity: int) -> DataFrame:
         if held:
             yield links()
 
-    members = members.select("task", "set_id", "numbers", "joined")
-    return members.repartition("task").sortWithinPartitions("task").mapInArrow(join, "a bigint, b bigint")
+    return spelled.repartition("task").sortWithinPartitions("task").mapInArrow(join, "a bigint, b bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -272,32 +280,32 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, "text"):
-                found = [(_set_id(s), s.tobytes()) for s in _sets(rows, *order.value) if len(s)]
+                numbers = pa.array([s.tobytes() for s in _sets(rows, *order.value)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())],
-                    ["set_id", "numbers"],
+                    [*(rows.column(c) for c in ("task", "set_id", "joined")), numbers], ["task", "set_id", "joined", "numbers"]
                 )
 
+    def links_within(tasks: DataFrame) -> DataFrame:
+        """Links between the sets that share a task, each spelled out from a text that has it."""
+        rows = _at(documents, tasks.join(sets, "set_id")).select("task", "set_id", "joined", "text")
+        spelled = rows.mapInArrow(spell_out, with_fields(rows.drop("text"), "numbers binary"))
+        return checkpoint(_join_blocks(spelled, similarity))
+
     kind = dict(documents.dtypes)["doc_id"]
-    described = checkpoint(documents.mapInArrow(
+    described = write_table(documents.mapInArrow(
         describe, f"doc_id {kind}, text_key bigint, set_id bigint, n bigint, prefix array<bigint>"
-    ))
-    # Equal sets are one from here on.
-    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.min("text_key").alias("text_key")
+    ), "sets")
+    # Equal sets are one from here on, and one text stands for them.
+    place = F.min(F.struct("doc_id", "text_key")).alias("place")
+    sets = checkpoint(
+        described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"), place)
+        .select("set_id", "n", F.col("place.doc_id").alias("at_id"), F.col("place.text_key").alias("at_key"))
     )
     # All sets with a common first shingle belong to the hub of that shingle, the smallest of them.
-    keys = sets.select("set_id", "n", F.explode("prefix").alias("key"))
-    hubs = join_side(
-        keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    )
-    members = _split_hubs(keys.join(hubs, "key").select("hub", "set_id", "n").distinct(), sets, similarity)
-    wanted = sets.join(join_side(members.select("set_id").distinct()), "set_id", "left_semi")
-    # Copies of a text spell out the same set more than once; a task keeps one.
-    numbers = checkpoint(
-        documents.join(join_side(wanted.select("text_key").distinct()), "text_key", "left_semi").select("text")
-        .mapInArrow(spell_out, "set_id bigint, numbers binary").dropDuplicates(["set_id"])
-    )
+    keys = described.select(F.explode("prefix").alias("key"), "set_id")
+    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
+    members = keys.join(join_side(hubs.drop("last")), "key").select("hub", "set_id").distinct()
+    members = _split_hubs(members.join(sets, "set_id"), described, similarity).join(sets.select("set_id", "n"), "set_id")
 
     # The sets of a hub that are too many for one task are joined in blocks, each with the hub.
     blocks = F.ceil(F.sum("n") / block_shingles).cast("int")
@@ -307,9 +315,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     own = members.where("set_id <> hub").select("hub", "block", "set_id")
     with_hub = split.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("hub").alias("set_id"))
     tasks = own.unionByName(with_hub).select(F.struct("hub", "block").alias("task"), "set_id")
-    links = checkpoint(_join_blocks(
-        tasks.join(numbers, "set_id").withColumn("joined", F.col("set_id")), similarity
-    ))
+    links = links_within(tasks.withColumn("joined", F.col("set_id")))
     groups = connected_components(links)
 
     # Of a hub with several blocks, what isn't connected to it yet meets every other block.
@@ -328,8 +334,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
                 "hub", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "set_id", "joined"
             )
         ).select(F.struct("hub", "block", "part").alias("task"), "set_id", "joined")
-        more = _join_blocks(tasks.join(numbers, "set_id"), similarity)
-        groups = connected_components(links.union(more))
+        groups = connected_components(links.union(links_within(tasks)))
 
     group = F.coalesce("component", "set_id")
     named = described.select("doc_id", F.col("n").alias("n_shingles"), "text_key", "set_id").join(

@@ -304,7 +304,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     # All sets with a common first shingle belong to the hub of that shingle, the smallest of them.
     keys = described.select(F.explode("prefix").alias("key"), "set_id")
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    members = keys.join(join_side(hubs.drop("last")), "key").select("hub", "set_id").distinct()
+    members = keys.join(hubs.drop("last"), "key").select("hub", "set_id").distinct()
     members = _split_hubs(members.join(sets, "set_id"), described, similarity).join(sets.select("set_id", "n"), "set_id")
 
     # The sets of a hub that are too many for one task are joined in blocks, each with the hub.

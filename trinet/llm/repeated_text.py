@@ -47,22 +47,24 @@ def _depth(length: int) -> int:
 
 
 def _buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the strings of ``_depth(length) // 4`` and ``_depth(length)`` bytes at every offset."""
+    """Buckets of the strings of ``_depth(length) // 2`` and ``_depth(length)`` bytes at every offset."""
     bucket, depth, full = _BYTE[data], 1, _depth(length)
     short = bucket
     while depth < full:
         bucket = _pair(bucket[:-depth], bucket[depth:])
         depth *= 2
-        if depth == full // 4:
+        if depth == full // 2:
             short = bucket
     return short, bucket
 
 
 def _whole(bucket: np.ndarray, start: np.ndarray, end: np.ndarray, depth: int) -> np.ndarray:
-    """Buckets of the strings from ``start`` to ``end``, of one to three times ``depth`` bytes."""
+    """Buckets of the strings from ``start`` to ``end``, of one to four times ``depth`` bytes."""
     last = end - depth
-    halves = _pair(bucket[start], bucket[(start + last) // 2])
-    return _pair(halves, _pair(bucket[last], (end - start).astype(np.uint64)))
+    third = (last - start + 2) // 3
+    front = _pair(bucket[start], bucket[start + third])
+    back = _pair(bucket[last - third], bucket[last])
+    return _pair(_pair(front, back), (end - start).astype(np.uint64))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -95,10 +97,10 @@ def _first_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iter
         short, bucket = _buckets(data[at : at + _PIECE + length - 1], length)
         # The low bits hold the offset, so that of equal substrings the first counts.
         offset = np.uint64(2 * _PIECE - 1)
-        anchor = _smallest(short & ~offset | np.arange(len(short), dtype=np.uint64), length - depth // 4 + 1) & offset
+        anchor = _smallest(short & ~offset | np.arange(len(short), dtype=np.uint64), length - depth // 2 + 1) & offset
         new = np.r_[True, anchor[1:] != anchor[:-1]]
         new[breaks[np.searchsorted(breaks, at) : np.searchsorted(breaks, at + len(new))] - at] = True
-        start, size = _runs(new, 3 * depth - length + 1)
+        start, size = _runs(new, 4 * depth - length + 1)
         text = np.searchsorted(offsets, start + at, side="right") - 1
         inside = start + at < ends[text]
         text, start, size = text[inside], start[inside], size[inside]

@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from trinet.operators.edges import simple_edges
-from trinet.operators.estimates import estimated_triangle_counts
 from trinet.operators.triangles import triangle_counts
 from trinet.plans import estimates, models
 
@@ -21,17 +20,6 @@ def auc(labels, scores):
     return (sum(ranks[i] for i in pos) - n1 * (n1 + 1) / 2) / (n1 * n0)
 
 
-def test_colour_sampling_is_close_on_a_dense_graph(spark):
-    rnd = random.Random(11)
-    rows = [("g", str(a), str(b)) for a, b in itertools.combinations(range(120), 2) if rnd.random() < 0.5]
-    edges = simple_edges(spark.createDataFrame(rows, "graph_id STRING, src STRING, dst STRING"), by=["graph_id"])
-    exact = triangle_counts(edges, ["graph_id"]).first().triangles
-    est = estimated_triangle_counts(edges, ["graph_id"], colours=2, min_edges=1).first().triangles_est
-    assert abs(est - exact) <= 0.1 * exact
-    small = estimated_triangle_counts(edges, ["graph_id"], colours=2, min_edges=10**9).first()
-    assert small.triangles_est == exact
-
-
 def test_distinct_vertices_estimate(spark, small_dir):
     est = {r.graph_id: r.vertices_est for r in estimates.approx_distinct_vertices_by_graph(spark, small_dir).collect()}
     exact = {

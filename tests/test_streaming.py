@@ -85,3 +85,37 @@ def test_stream_jobs_and_restart(spark, scratch_dir):
     assert [(r.graph_id, r.window_start, r.closings) for r in hourly.collect()] == [
         ("g", datetime.datetime(2026, 11, 1, 10, 0), 2)
     ]
+
+
+def test_table_stored_as_a_folder_of_parts(spark, scratch_dir):
+    for rows in (EVENTS[:5], EVENTS[5:]):
+        write_events(spark, os.path.join(scratch_dir, "edge_events.parquet"), rows)
+    assert events.stream_current_edges(spark, scratch_dir).count() == 6
+
+
+def test_edge_state_restarts_after_its_snapshot(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "state")
+    write_events(spark, src, EVENTS[:5])
+    events.stream_triangles_current(spark, src, out=out, glob=GLOB)
+    # Stopped between the snapshot's commit and the stream's own.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(out, "_checkpoint", "commits", name))
+    write_events(spark, src, EVENTS[5:])
+    again = events.stream_triangles_current(spark, src, out=out, glob=GLOB)
+    assert sorted(r.a + r.b + r.c for r in again.collect()) == ["abc", "acd"]
+
+
+def test_hourly_counts_appear_once_over_several_runs(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "hours")
+
+    def closings():
+        hours = events.stream_triangle_counts_hourly(spark, src, out=out, glob=GLOB)
+        return sorted((r.window_start, r.closings) for r in hours.collect())
+
+    write_events(spark, src, EVENTS[:5])
+    assert closings() == [(at(0), 1)]
+    assert closings() == [(at(0), 1)]
+    later = [(20, "g", "b", "d", "add", 300, 300), (21, "g", "a", "b", "add", 301, 301), (22, "g", "d", "c", "add", 302, 302)]
+    write_events(spark, src, later)
+    assert closings() == [(at(0), 1), (at(300), 2)]
+    assert closings() == [(at(0), 1), (at(300), 2)]

@@ -1,10 +1,8 @@
 """Estimates per registered graph: triangle counts, transitivity, clustering, vertices.
 
-Large graphs are sampled (see :mod:`trinet.operators.estimates`); distinct
-vertices use HyperLogLog++ (``approx_count_distinct``), which aggregates
-map-side in a few kilobytes per graph.  Per-vertex quantities are counted
-exactly: their error bounds are tighter than any per-vertex sample allows, and
-the exact plan is already ``O(m^1.5)``.
+Distinct vertices use HyperLogLog++ (``approx_count_distinct``), which aggregates
+map-side in a few kilobytes per graph.  Everything that rests on triangles is
+counted exactly at every size: no sample keeps the error limits of small graphs.
 """
 
 from __future__ import annotations
@@ -12,33 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.operators.estimates import estimated_triangle_counts
 from trinet.operators.metrics import clustering, pairs, vertex_profile
-from trinet.operators.triangles import vertex_degrees
+from trinet.operators.triangles import triangle_counts, vertex_degrees
 from trinet.plans.common import GRAPH, graph_edge_table
 
-# Graphs with at least this many simple edges are colour-sampled.
-SAMPLE_ABOVE_EDGES = 1_000_000
-# Number of colours for sampled graphs: about 1/4 of the edges are kept.
-SAMPLE_COLOURS = 4
-
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return graph_edge_table(spark, folder)
 
 
+def _estimated_counts(edges: DataFrame) -> DataFrame:
+    return triangle_counts(edges, GRAPH).select("graph_id", F.col("triangles").cast("double").alias("triangles_est"))
+
+
 def approx_triangle_count_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """``graph_id, triangles_est`` for every graph with an edge."""
-    return estimated_triangle_counts(_edges(spark, folder), GRAPH, SAMPLE_COLOURS, SAMPLE_ABOVE_EDGES)
+    return _estimated_counts(_edges(spark, folder))
 
 
 def approx_transitivity_by_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """``graph_id, transitivity_est``: estimated triangles over exact triples."""
+    """``graph_id, transitivity_est``: triangles over triples."""
     edges = _edges(spark, folder)
     triples = vertex_degrees(edges, GRAPH).groupBy("graph_id").agg(
         F.sum(pairs(F.col("degree"))).alias("triples")
     )
-    est = estimated_triangle_counts(edges, GRAPH, SAMPLE_COLOURS, SAMPLE_ABOVE_EDGES)
+    est = _estimated_counts(edges)
     ratio = F.least(F.lit(1.0), 3.0 * F.col("triangles_est") / F.col("triples"))
     return triples.where(F.col("triples") > 0).join(est, GRAPH).select(
         "graph_id", ratio.alias("transitivity_est")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the edge-change stream.
 
 The stream is read from a folder of Parquet files with a declared schema
-(``pathGlobFilter`` selects the files).  Redelivered changes are dropped by
+(a path pattern selects them, so that a table may be one file or a folder of parts).  Redelivered changes are dropped by
 ``event_id`` in Spark's state store; invalid rows go to a quarantine table.
 Sinks are ``foreachBatch`` writers that are idempotent per micro-batch (see
 :mod:`trinet.streaming.snapshots`), and every stream keeps a checkpoint, so a
@@ -30,14 +30,13 @@ from trinet.operators.changes import (
     triangle_closures,
     valid_events,
 )
-from trinet.operators.estimates import estimated_triangle_counts
-from trinet.operators.triangles import triangles_of
+from trinet.operators.triangles import triangle_counts, triangles_of
 from trinet.sources.tables import EDGE_EVENTS_SCHEMA
 from trinet.storage import work_dir
 from trinet.streaming.snapshots import Snapshots
 
 GRAPH = ["graph_id"]
-EVENTS_FILE = "edge_events.parquet"
+EVENTS_FILE = "edge_events.parquet*"
 LATE_AFTER_SECONDS = 2 * 3600
 
 
@@ -47,11 +46,11 @@ def event_stream(
     glob: str = EVENTS_FILE,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The change stream: new Parquet files of ``folder`` matching ``glob``."""
-    reader = spark.readStream.schema(EDGE_EVENTS_SCHEMA).option("pathGlobFilter", glob)
+    """The change stream: new Parquet files of ``folder``, or of folders in it, matching ``glob``."""
+    reader = spark.readStream.schema(EDGE_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], out: str) -> None:
@@ -153,7 +152,8 @@ def maintain_edges(
     ``derived`` maps table names to functions ``(present_edges_of_changed_graphs,
     changed_graphs, previous_table_or_None) -> new_table``; they are written in
     the same snapshot as the edge state, so derived tables only recompute the
-    graphs a micro-batch touched.
+    graphs a micro-batch touched.  Redelivered changes need no state of their
+    own, because only the last change of an edge counts.
     """
     out = out or work_dir(spark, "edge_state")
     snaps = Snapshots(spark, out)
@@ -162,8 +162,6 @@ def maintain_edges(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if snaps.committed(batch_id):
             return
-        # The micro-batch is read several times; keep it instead of re-running
-        # the stateful de-duplication.
         batch.persist()
         prev = snaps.latest(before=batch_id)
         changes = _canonical(batch)
@@ -187,7 +185,7 @@ def maintain_edges(
         snaps.write(batch_id, tables)
         batch.unpersist()
 
-    _run(_unique(event_stream(spark, folder, glob)), sink, out)
+    _run(event_stream(spark, folder, glob), sink, out)
     return snaps, snaps.latest()
 
 
@@ -218,7 +216,8 @@ def _triangles(present: DataFrame, changed: DataFrame, before: DataFrame | None)
 
 
 def _counts(present: DataFrame, changed: DataFrame, before: DataFrame | None) -> DataFrame:
-    fresh = estimated_triangle_counts(present.select(*EDGE_KEY), GRAPH, colours=4, min_edges=1_000_000)
+    counts = triangle_counts(present.select(*EDGE_KEY), GRAPH)
+    fresh = counts.select(*GRAPH, F.col("triangles").cast("double").alias("triangles_est"))
     return _replace_graphs(fresh, changed, before)
 
 
@@ -235,7 +234,7 @@ def stream_triangles_current(
 def approx_stream_triangle_count(
     spark: SparkSession, folder: str, out: str | None = None, glob: str = EVENTS_FILE
 ) -> DataFrame:
-    """Estimated triangle count of every live graph with a present edge."""
+    """Triangle count of every live graph with a present edge."""
     snaps, last = maintain_edges(spark, folder, out, {"counts": _counts}, glob)
     if last is None:
         return spark.createDataFrame([], "graph_id STRING, triangles_est DOUBLE")
@@ -265,8 +264,8 @@ def stream_triangle_counts_hourly(
 
     Changes arrive in arrival order, so once the stream has seen event time
     ``M`` every on-time change older than ``M - 2h`` has arrived: closings of
-    hours ending by then can no longer change and are emitted, once.  The rest
-    are emitted when the stream is drained.
+    hours ending by then can no longer change and are stored, once.  Hours that
+    may still change are counted anew whenever the result is read.
     """
     out = out or work_dir(spark, "hourly_closings")
     snaps = Snapshots(spark, out)
@@ -274,38 +273,42 @@ def stream_triangle_counts_hourly(
     def log() -> DataFrame:
         return _read_batches(spark, f"{out}/log")
 
-    def emit(batch_id: int, upto) -> None:
-        prev = snaps.latest(before=batch_id)
-        since = snaps.read("watermark", prev).first()[0] if prev is not None else None
+    def hours(since) -> DataFrame:
+        """Closings of the hours that end after ``since``."""
         closings = triangle_closures(_canonical(log()))
-        hours = closings.groupBy("graph_id", F.window("closed_at", "1 hour").alias("w")).agg(
+        counts = closings.groupBy("graph_id", F.window("closed_at", "1 hour").alias("w")).agg(
             F.count(F.lit(1)).alias("closings")
         ).select("graph_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "closings")
-        if upto is not None:
-            hours = hours.where(F.col("window_end") <= F.lit(upto))
-        if since is not None:
-            hours = hours.where(F.col("window_end") > F.lit(since))
-        mark = spark.range(1).select(F.lit(upto).cast("timestamp").alias("watermark"))
-        snaps.write(batch_id, {"hours": hours, "watermark": mark})
+        return counts if since is None else counts.where(F.col("window_end") > F.lit(since))
+
+    def closed_until(version: int | None):
+        return None if version is None else snaps.read("watermark", version).first()[0]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if snaps.committed(batch_id):
+            # The de-duplication state is only kept if the batch is read.
+            batch.write.format("noop").mode("overwrite").save()
             return
         on_time = valid_events(batch).where(~is_late(LATE_AFTER_SECONDS))
         on_time.write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
         newest = log().agg(F.max("event_time")).first()[0]
-        upto = None if newest is None else newest - datetime.timedelta(seconds=LATE_AFTER_SECONDS)
-        if upto is None:
+        if newest is None:
             return
-        emit(batch_id, upto)
+        upto = newest - datetime.timedelta(seconds=LATE_AFTER_SECONDS)
+        closed = hours(closed_until(snaps.latest(before=batch_id))).where(F.col("window_end") <= F.lit(upto))
+        mark = spark.range(1).select(F.lit(upto).cast("timestamp").alias("watermark"))
+        snaps.write(batch_id, {"hours": closed, "watermark": mark})
 
     _run(_unique(event_stream(spark, folder, glob)), sink, out)
-    # The stream is drained: every remaining hour is final.
-    final = (snaps.latest() or 0) + 1
-    emit(final, None)
-    return spark.read.schema(
+    last = snaps.latest()
+    if last is None:
+        return spark.createDataFrame(
+            [], "graph_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, closings BIGINT"
+        )
+    stored = spark.read.schema(
         "graph_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, closings BIGINT, v BIGINT"
-    ).parquet(f"{out}/hours").drop("v")
+    ).parquet(f"{out}/hours").where(F.col("v") <= last).drop("v")
+    return stored.unionByName(hours(closed_until(last)))
 
 
 # DuckDB statements stating what the stream jobs return once the stream is drained.

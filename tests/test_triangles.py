@@ -17,29 +17,29 @@ from trinet.operators.triangles import (
     oriented_edges,
     out_neighbours,
     triangle_counts,
-    triangle_lists,
     triangles,
     triangles_of,
 )
 
-# Seven small sample graphs: their edge lines, in file order, and triangles.
+# Small graphs by what they cover: their edges, in file order.
 SAMPLES = {
-    "g0": ("AB BC AC", "ABC"),
-    "g1": ("AB AB AC AD BC BD CD", "ABC ABD ACD BCD"),
-    "g2": (
-        "AB BC CD DE EF FG GH HI IJ JK KL LM MN NO OP PQ QR RS ST TU UV VW WX XY YZ ZA "
-        "AC CE EG GI IK KM MO OQ QS SU UW WY YA",
-        "ABC AYZ CDE EFG GHI IJK KLM MNO OPQ QRS STU UVW WXY",
-    ),
-    "g3": ("AB AC AD AF FF FA", ""),
-    "g4": ("AB BC CD DE EF FA AC CE EA", "ABC ACE AEF CDE"),
-    "g5": ("AB BD CD AC DB AA", ""),
-    "g6": ("AB BD CD AC DB AA DA", "ABD ACD"),
+    "single": "PQ QR PR",
+    "repeats": "PQ QP PQ QR RP PS",
+    "loops": "PP PQ QQ QR",
+    "path": "PQ QR RS ST",
+    "ring_with_chord": "PQ QR RS SP PR",
+    "dense": "PQ PR PS PT QR QS QT RS RT ST",
+    "half": "PQ QT TU",
+    "other_half": "PT UQ SP",
 }
 
 
+def brute(name):
+    return sorted("".join(t) for t in helpers.triangles(helpers.simple(SAMPLES[name].split())))
+
+
 def edge_rows(spark, graphs):
-    rows = [(g, pair[0], pair[1]) for g in graphs for pair in SAMPLES[g][0].split()]
+    rows = [(g, pair[0], pair[1]) for g in graphs for pair in SAMPLES[g].split()]
     return spark.createDataFrame(rows, "graph_id STRING, src STRING, dst STRING")
 
 
@@ -52,31 +52,20 @@ def tri_set(rows, with_graph=False):
 @pytest.mark.parametrize("name", sorted(SAMPLES))
 def test_sample_graphs(spark, name):
     got = tri_set(triangles(edge_rows(spark, [name])).collect())
-    assert got == sorted(SAMPLES[name][1].split())
+    assert got == brute(name)
 
 
-@pytest.mark.parametrize(
-    "graphs, merged, per_graph",
-    [
-        (["g3", "g5"], "ABD ACD", ""),
-        (["g0", "g5"], "ABC BCD", "g0:ABC"),
-        (["g0", "g1"], "ABC ABD ACD BCD", "g0:ABC g1:ABC g1:ABD g1:ACD g1:BCD"),
-    ],
-)
-def test_merged_and_per_graph(spark, graphs, merged, per_graph):
-    df = edge_rows(spark, graphs)
-    assert tri_set(triangles(df).collect()) == sorted(merged.split())
-    got = tri_set(triangles(df, by=["graph_id"]).collect(), with_graph=True)
-    want = sorted(tuple(x.split(":")) for x in per_graph.split())
-    assert got == want
+def test_triangles_that_need_both_graphs(spark):
+    df = edge_rows(spark, ["half", "other_half"])
+    assert tri_set(triangles(df).collect()) == ["PQT", "QTU"]
+    assert triangles(df, by=["graph_id"]).count() == 0
 
 
 def test_repeated_graph_changes_nothing(spark):
-    once = edge_rows(spark, ["g0", "g1"])
+    once = edge_rows(spark, ["single", "dense"])
     twice = once.unionByName(once)
-    lists = triangle_lists(triangles(twice, by=["graph_id"]), ["graph_id"]).collect()
-    got = {r.graph_id: [t.a + t.b + t.c for t in r.triangles] for r in lists}
-    assert got == {"g0": ["ABC"], "g1": ["ABC", "ABD", "ACD", "BCD"]}
+    got = tri_set(triangles(twice, by=["graph_id"]).collect(), with_graph=True)
+    assert got == [("dense", t) for t in brute("dense")] + [("single", "PQR")]
 
 
 def test_empty_and_loop_only_input_keeps_schema(spark):

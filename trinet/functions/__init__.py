@@ -3,7 +3,7 @@
 from trinet.functions.text import (
     MALFORMED_BLANK,
     MALFORMED_NO_COMMA,
-    WHITESPACE_CLASS,
+    WHITESPACE,
     field,
     has_comma,
     malformed_reason,
@@ -15,7 +15,7 @@ from trinet.functions.order import sort3
 __all__ = [
     "MALFORMED_BLANK",
     "MALFORMED_NO_COMMA",
-    "WHITESPACE_CLASS",
+    "WHITESPACE",
     "field",
     "has_comma",
     "malformed_reason",

@@ -18,16 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.strip() removes by default, as a Java regex class:
-# tab, LF, VT, FF, CR, the separators U+001C..U+001F, space, NEL, no-break space,
-# ogham space mark, the spaces U+2000..U+200A, line and paragraph separators,
-# narrow no-break space, medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# The characters Python's str.strip() removes by default: tab, LF, VT, FF, CR, the
+# separators U+001C..U+001F, space, NEL, no-break space, ogham space mark, the spaces
+# U+2000..U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
-
 MALFORMED_BLANK = "blank"
 MALFORMED_NO_COMMA = "no_comma"
 
@@ -38,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_line(line: Column | str) -> Column:
     """Remove leading and trailing whitespace from a line."""
-    return F.regexp_replace(_col(line), _STRIP_PATTERN, "")
+    return F.btrim(_col(line), F.lit(WHITESPACE))
 
 
 def has_comma(line: Column | str) -> Column:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_COMMITS = "seq BIGINT, bucket INT, part STRING"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,15 +39,32 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is there; other errors are raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _current_parts(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """The last commit's number and, for each bucket, the part that holds its rows."""
+    commits = read_if_exists(spark, f"{path}/commits", _COMMITS)
+    if commits is None:
+        return 0, {}
+    newest = commits.groupBy("bucket").agg(F.max(F.struct("seq", "part")).alias("last")).select("bucket", "last.*")
+    rows = newest.collect()  # one row per bucket
+    return max((r["seq"] for r in rows), default=0), {r["bucket"]: r["part"] for r in rows}
+
+
+def _read_parts(spark: SparkSession, path: str, schema: StructType, parts: dict[int, str]) -> DataFrame:
+    stored = StructType([*schema.fields]).add("part", "string").add("bucket", "integer")
+    wanted = F.concat_ws("/", "part", F.col("bucket").cast("string")).isin([f"{p}/{b}" for b, p in parts.items()])
+    return spark.read.schema(stored).parquet(f"{path}/rows").where(wanted).drop("part", "bucket")
+
+
 def replace_graph_rows(
     fresh: DataFrame,
     changed: DataFrame,
@@ -53,36 +74,32 @@ def replace_graph_rows(
 ) -> None:
     """Replace, in the table at ``path``, all rows of the ``changed`` graphs by ``fresh``.
 
-    The table is partitioned into ``buckets`` hash buckets of the graph id and
-    written with dynamic partition overwrite, so only buckets holding a changed
-    graph are rewritten.  The new rows of those buckets are checkpointed before
-    the overwrite (the old files are still being read).  Applying the same
+    The table is kept in ``buckets`` hash buckets of the graph id, a number that must
+    stay the same for one table.  Buckets holding a changed graph are written
+    anew beside the old ones, and one commit file then makes them current, so a
+    stop at any point leaves either the old or the new table.  Applying the same
     change twice leaves the table unchanged.
     """
     spark = fresh.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    touched = changed.select(key).distinct().withColumn("bucket", bucket)
-    fresh = fresh.withColumn("bucket", bucket)
-    old = _read_or_none(spark, path)
-    if old is None:
-        rows = fresh
-    else:
-        kept = old.join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
-            touched.select(key), key, "left_anti"
-        )
-        rows = kept.unionByName(fresh)
-    rows = checkpoint(rows)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    changed = changed.select(key).distinct()
+    touched = [r[0] for r in changed.select(bucket).distinct().collect()]  # at most ``buckets``
+    if not touched:
+        return
+    seq, parts = _current_parts(spark, path)
+    rows = fresh
+    old = {b: p for b, p in parts.items() if b in touched}
+    if old:
+        rows = _read_parts(spark, path, fresh.schema, old).join(changed, key, "left_anti").unionByName(fresh)
+    part = f"p{uuid.uuid4().hex}"
+    rows.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{path}/rows/part={part}")
+    commit = spark.createDataFrame([(seq + 1, b, part) for b in touched], _COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
 def read_graph_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table written by :func:`replace_graph_rows`, without its bucket column."""
-    table = _read_or_none(spark, path)
-    if table is None:
+    """The current rows of the table written by :func:`replace_graph_rows`."""
+    parts = _current_parts(spark, path)[1]
+    if not parts:
         return spark.createDataFrame([], schema)
-    return table.drop("bucket")
+    return _read_parts(spark, path, StructType.fromDDL(schema), parts)

@@ -151,6 +151,16 @@ def test_main_text_of_pages(spark):
     assert got == {0: "A & B\n\nFirst long paragraph with several words in it.\n\nSecond.", 1: "", 2: ""}
 
 
+def test_articles_inside_wrappers_named_like_side_parts():
+    tree = html_text.default_tree()
+    text = "<article><h2 id='search'>Search</h2><section id='related-work'><p>Some words.</p></section></article>"
+    for wrapper in ("<div class='content-sidebar-wrap'>", "<div class='wide sidebar'>", "<form id=page>", "<div id=comments>"):
+        assert html_text.main_text(f"<body>{wrapper}{text}", tree) == "Search\n\nSome words."
+    # Comments after the article and teasers beside it stay out, also those marked up as articles.
+    around = "<aside><article>Teaser</article></aside>{}<div class='list comments'><article>Made-up comment</article></div>"
+    assert html_text.main_text(around.format(text), tree) == "Search\n\nSome words."
+
+
 def test_leaks_inside_long_documents(spark):
     rnd = random.Random(9)
     words = [f"w{i}" for i in range(500)]

@@ -34,14 +34,18 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Page parts that hold no main text: by element, or by a word of the class, id or role.
+# Page parts that hold no main text: by element, or by a whole word of the class or role or the whole id.
 _SIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 _SIDE_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"
-    r"contentinfo|cookies?|disclaimer|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|"
-    r"related|reply|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
-    re.I,
+    r"(?:(?:site|page|main)[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|cookies?|disclaimer|"
+    r"footer|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|search|share|sharing|sidebar|signup|"
+    r"social|sponsor\w*|subscribe|toolbar|widget|(comments?|related|reply|replies|respond))"
 )
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+# Their ids are link targets within a text and say nothing about the part.
+_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figure tr td th".split())
+# How surely a part is a side part.  An article inside a wrapper is main text all the same.
+_WRAPPER, _SIDE = 1, 2
 
 # Blocks labelled by hand.  Columns: words and linked share (per cent) of the block, of the
 # one before and of the one after; inside an article; inside a side part; main text.
@@ -139,13 +143,32 @@ def default_tree() -> Node:
     return fit_tree(table[:, :-1], table[:, -1])
 
 
+def _side_part(tag: str, attributes: str, in_article: bool, after_article: bool) -> int:
+    """Whether an element is a side part: 0, ``_WRAPPER`` or ``_SIDE``."""
+    if tag in ("body", "html", "article", "main"):
+        return 0
+    if tag in _SIDE_TAGS and tag != "form":
+        return _SIDE
+    found = _WRAPPER if tag == "form" or (tag == "header" and not in_article) else 0
+    for m in _ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        if name == "id" and (tag in _ANCHORS or (tag == "section" and in_article)):
+            continue
+        for word in value.split() if name in ("class", "id", "role") else ():
+            if side := _SIDE_WORDS.fullmatch(word):
+                # Comments and related pages that follow an article are often articles themselves.
+                found = max(found, _SIDE if side[1] and after_article else _WRAPPER)
+    return found
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Blocks of a page in order: text, words, linked words, inside an article, inside a side part."""
     blocks: list[tuple[str, int, int, bool, bool]] = []
     parts: list[str] = []
     linked = links = 0
-    # Open elements: tag, and whether one is within an article or a side part there.
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: tag, whether one is within an article there, and how surely within a side part.
+    open_tags: list[tuple[str, bool, int]] = [("", False, 0)]
+    after_article = False
 
     def text(upto: int) -> None:
         nonlocal linked
@@ -158,7 +181,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), *open_tags[-1][1:]))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), open_tags[-1][1], open_tags[-1][2] > 0))
         parts.clear()
         linked = 0
 
@@ -190,9 +213,12 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li":
             open_tags.pop()  # its end tag may be left out
         _, article, side = open_tags[-1]
-        side = side or tag in _SIDE_TAGS or (tag == "header" and not article)
-        side = side or (tag not in ("body", "html", "article", "main") and bool(_SIDE_WORDS.search(m[4] or m[7] or "")))
-        open_tags.append((tag, article or tag in ("article", "main"), side))
+        if tag == "main" or (tag == "article" and side == _WRAPPER):
+            side = 0
+        side = max(side, _side_part(tag, m[4] or m[7] or "", article, after_article))
+        article = article or tag in ("article", "main")
+        after_article = after_article or tag == "article"
+        open_tags.append((tag, article, side))
     text(len(page))
     end_block()
     return blocks

@@ -161,6 +161,14 @@ def test_articles_inside_wrappers_named_like_side_parts():
     assert html_text.main_text(around.format(text), tree) == "Search\n\nSome words."
 
 
+def test_long_paragraphs_of_plain_pages():
+    tree = html_text.default_tree()
+    for sizes in ((2, 300, 60), (3, 90), (40,), (4, 70, 5, 35, 6, 200, 30)):
+        blocks = [" ".join(["word"] * n) for n in sizes]
+        page = "<div><a href='/'>Home</a></div><div>" + "".join(f"<p>{b}</p>" for b in blocks) + "</div><p><a href='/'>Top</a>"
+        assert html_text.main_text(page, tree).split("\n\n") == blocks
+
+
 def test_leaks_inside_long_documents(spark):
     rnd = random.Random(9)
     words = [f"w{i}" for i in range(500)]

@@ -85,6 +85,21 @@ words links | before | after | article side | main
  10  0 |  75  0 |  64  0 | 0 0 | 1
   6  0 |  60  0 |  90  0 | 0 0 | 1
  14  0 |  44  4 |  51  0 | 0 0 | 1
+150  0 |   3  0 |  60  0 | 0 0 | 1
+ 90  0 |   5  0 |   0  0 | 0 0 | 1
+300  0 |   4  0 |  45  0 | 0 0 | 1
+ 60  0 |   0  0 |   0  0 | 0 0 | 1
+ 45  0 |   6  0 |   4  0 | 0 0 | 1
+ 35  0 |  12  0 |  20  0 | 0 0 | 1
+ 25  0 |   5  0 |  18  0 | 0 0 | 1
+ 30  0 |  20  0 |   0  0 | 0 0 | 1
+ 80  4 |   1 100 |   2 100 | 0 0 | 1
+ 40  0 |   3 100 |   1 100 | 0 0 | 1
+200 10 |   8  0 |  10 50 | 0 0 | 1
+ 55 20 |   7  0 |   9  0 | 0 0 | 1
+  5  0 |   0  0 | 120  0 | 0 0 | 1
+  4  0 |   2 100 |  40  0 | 0 0 | 1
+  7  0 |  35  0 |  50  0 | 0 0 | 1
   1 100 |   1 100 |   1 100 | 0 0 | 0
   4 100 |   3 100 |  70  0 | 0 0 | 0
  35 80 |  60  0 |   8  0 | 0 0 | 0

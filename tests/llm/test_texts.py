@@ -169,6 +169,16 @@ def test_long_paragraphs_of_plain_pages():
         assert html_text.main_text(page, tree).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize("markup, shown", [
+    ("<svg class='icon' viewBox='0 0 1 1'/>", ""), ("<svg aria-label='a > b' />", ""), ("<svg><text>x</text></svg>", ""),
+    ("<button>Go", "Go"), ("<select><option>One</select>", ""), ("<button-group></button-group>", ""),
+    ("<title-bar>Bar</title-bar>", "Bar"), ("<iframe src='/x'>", ""), ("<script>'<p>'</script >", ""),
+])
+def test_text_after_elements_without_text(markup, shown):
+    page = f"<article><p>Before</p>{markup}<p>After</p><button>Send</button><svg><path/></svg><p>End</p></article>"
+    assert html_text.main_text(page, html_text.default_tree()).split() == ["Before", *shown.split(), "After", "End"]
+
+
 def test_leaks_inside_long_documents(spark):
     rnd = random.Random(9)
     words = [f"w{i}" for i in range(500)]

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from trinet.llm.batches import row_slices, texts
 from trinet.llm.tables import with_fields
 
-# A comment, an element whose content is no text, a tag, or a declaration.
+# A comment, an element whose content is no text, a tag, or a declaration.  Without an end tag,
+# only the elements that hold raw text reach to the end of the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|iframe|textarea|select|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:(svg)(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|(script|style|title|textarea)(?=[\s/>])[^>]*+>.*?(?:</\2\s*>|\Z)"
+    r"|(noscript|template|svg|iframe|select|button)(?=[\s/>])[^>]*+>(?:[^<]++|<(?!/?\3[\s/>]))*+</\3\s*>)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>"
     r"|<[!?/][^>]*+>",
@@ -204,10 +207,10 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     for m in _MARKUP.finditer(page):
         text(m.start())
         at = m.end()
-        tag = (m[3] or m[6] or "").lower()
-        closing = m[2] or m[5]
+        tag = (m[5] or m[8] or "").lower()
+        closing = m[4] or m[7]
         if not tag:
-            if m[1]:
+            if m[1] or m[2] or m[3]:
                 parts.append(" ")
             continue
         if tag in _INLINE:
@@ -230,7 +233,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         _, article, side = open_tags[-1]
         if tag == "main" or (tag == "article" and side == _WRAPPER):
             side = 0
-        side = max(side, _side_part(tag, m[4] or m[7] or "", article, after_article))
+        side = max(side, _side_part(tag, m[6] or m[9] or "", article, after_article))
         article = article or tag in ("article", "main")
         after_article = after_article or tag == "article"
         open_tags.append((tag, article, side))

@@ -139,6 +139,22 @@ def test_chat_round_trip_and_templates_that_rewrite_history(spark):
     assert [r.rewrites_history for r in latest_only.orderBy("turn").collect()] == [False, True, True, True]
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns.
+    rows = [(1, i, "user" if i % 2 else "assistant", f"text {i}") for i in range(1, 15)]
+    df = spark.createDataFrame(rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+
+    def numbered(turns):
+        first = "(shortened)" if len(turns) == 12 else turns[0][1]
+        return "".join(f"{n}. {first if n == 1 else text}\n" for n, (_, text) in enumerate(turns, 1))
+
+    got = {r.turn: r for r in chat.format_turns(df, numbered).collect()}
+    # Turn 12 changes the first turn, and turn 13 changes it back.
+    assert [t for t in sorted(got) if got[t].rewrites_history] == [12, 13]
+    assert got[11].output == "11. text 11\n" and got[14].output == "14. text 14\n"
+    assert got[12].output.startswith("1. (shortened)\n2. text 2\n")
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"

@@ -19,7 +19,7 @@ from trinet.llm.batches import row_slices
 
 Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
-# Earlier turns that a template gets to see when a turn is added to a long conversation.
+# Earlier turns that a template gets to see if it formats each turn on its own.
 CONTEXT_TURNS = 8
 
 _CONTROL = re.compile(r"\\|<(?=/?s>)|\[(?=/?(?:INST|ROLE)\b)")
@@ -59,7 +59,7 @@ def turn_span(template: Template, context: list[Turn], role: str, text: str) ->
     The text is found by two more renderings, in which single different
     characters stand for it: what they share before and after frames the text.
     """
-    before = template(context) if context else ""
+    before = template([*context]) if context else ""
     piece, rewrites = _added(before, template([*context, (role, text)]))
     one, two = (_added(before, template([*context, (role, mark)]))[0] for mark in "\x01\x02")
     start = next((i for i, (a, b) in enumerate(zip(one, two)) if a != b), len(one))
@@ -70,16 +70,21 @@ def turn_span(template: Template, context: list[Turn], role: str, text: str) ->
 
 
 def format_turns(conversations: DataFrame, template: Template = instruct_template,
-                 trained_role: str = "assistant") -> DataFrame:
+                 trained_role: str = "assistant", turns_alone: bool = False) -> DataFrame:
     """The formatted output of each turn, in the order in which the output is joined.
 
     Takes conv_id, turn, role, text, and returns conv_id, turn, output, the
     loss span [loss_start, loss_end) within it (empty for other roles than
     ``trained_role``), and rewrites_history.  Null texts and roles are empty; rows of one
     conversation are ordered by turn, then role and text.  The rows of a
-    conversation stay together and are worked on one after the other, so a
-    conversation of any length needs little memory.
+    conversation stay together and are worked on one after the other.
+
+    The template is given all earlier turns each time, so the work grows with the
+    square of a conversation's length.  ``turns_alone`` declares that it formats each
+    turn on its own, whatever comes before, as :func:`instruct_template` does; it then
+    gets only the last few, and a conversation of any length needs little memory.
     """
+    seen = CONTEXT_TURNS if turns_alone or template is instruct_template else None
     rows = (
         conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                              F.coalesce("text", F.lit("")).alias("text"))
@@ -99,7 +104,9 @@ def format_turns(conversations: DataFrame, template: Template = instruct_templat
                     if row["role"] != trained_role:
                         start = end = 0
                     out.append((at, row["turn"], piece, start, end, rewrites))
-                    context = [*context[-CONTEXT_TURNS + 1 :], (role, text)]
+                    context.append((role, text))
+                    if seen:
+                        del context[:-seen]
                 kinds = [part.schema.field("conv_id").type, part.schema.field("turn").type, pa.string(),
                          pa.int32(), pa.int32(), pa.bool_()]
                 yield pa.RecordBatch.from_arrays(

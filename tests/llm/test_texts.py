@@ -44,6 +44,24 @@ def test_repeated_strings_are_cut_out(spark):
         assert (found[n].n_removed, found[n].n_spans) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
 
 
+def test_repeated_passages_are_counted_in_words(spark):
+    rnd, length = random.Random(8), 51
+    pool = [sentences(rnd, ["a", "b", "é", "longer"], n) for n in (30, 50, 51, 52, 60, 140, 300)]
+    texts = ODD_TEXTS + ["a " * 400, " \n b" * 51] + [
+        " \n".join(rnd.choice(pool) if rnd.random() < 0.6 else sentences(rnd, "abcdefgh", 40) for _ in range(5))
+        for _ in range(30)
+    ]
+    found = {r.n: r for r in repeated_text.remove_repeats(frame(spark, texts), length, words=True).collect()}
+    data = [(t or "").encode().split() for t in texts]
+    seen = collections.Counter(tuple(d[i : i + length]) for d in data for i in range(len(d) - length + 1))
+    for n, d in enumerate(data):
+        gone = set()
+        for i in range(len(d) - length + 1):
+            if seen[tuple(d[i : i + length])] > 1:
+                gone.update(range(i, i + length))
+        assert bytes(found[n].kept).split() == [w for i, w in enumerate(d) if i not in gone]
+
+
 @pytest.mark.parametrize("split_sets, block_shingles", [(2000, 4_000_000), (3, 300)])
 def test_near_duplicate_groups(spark, monkeypatch, split_sets, block_shingles):
     monkeypatch.setattr(ngram_join, "SPLIT_SETS", split_sets)

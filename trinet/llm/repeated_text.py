@@ -10,10 +10,13 @@ together, as one stretch; no two of them can be equal.  Across the cluster, the
 bucket.  Where all stretches of a bucket are equal, or there is only one, the
 bucket is settled; the others are cut into shorter stretches, and in the end into
 single strings, which sorts their buckets out.
+
+Strings are made of bytes or, to find passages of so many words, of word codes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,10 @@ LENGTH = 400  # bytes
 STEPS = (16, 1)
 _PIECE = 1 << 18
 _BYTE = np.random.default_rng(20261103).integers(0, 2**64, 256, dtype=np.uint64)
+# Bytes of a word's code.
+_CODE = 4
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
+_WORD = re.compile(rb"\S+")
 _PLACE = ["doc_id", "text_key", "start"]
 
 
@@ -41,14 +48,45 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x
 
 
+def _word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, and where each text's words start and end."""
+    blank = _BLANK[data]
+    new = ~blank
+    new[1:] &= blank[:-1]
+    edges = offsets[offsets < len(data)]
+    new[edges] = ~blank[edges]
+    start = np.flatnonzero(new)
+    if not len(start):
+        return np.zeros(0, np.uint32), np.zeros_like(offsets)
+    nth = np.maximum(np.arange(len(data)) - start[np.cumsum(new) - 1], 0)
+    values = _BYTE[data] * np.multiply.accumulate(np.full(nth.max() + 1, 0x9E3779B97F4A7C15, np.uint64))[nth]
+    values[blank] = 0
+    codes = _pair(np.add.reduceat(values, start), np.uint64(0)) >> np.uint64(32)
+    return codes.astype(np.uint32), np.searchsorted(start, offsets)
+
+
+def _with_word_codes(documents: DataFrame) -> DataFrame:
+    """Replace the bytes in ``data`` by the codes of their words."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch, "data"):
+                codes, offsets = _word_codes(*utf8(rows, "data"))
+                data = pa.array([codes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+                yield rows.set_column(rows.schema.get_field_index("data"), "data", data)
+
+    return documents.mapInArrow(code, documents.schema)
+
+
 def _depth(length: int) -> int:
-    """Bytes of the longest named strings: a power of two that all strings of a stretch share."""
+    """Length of the longest named strings: a power of two that all strings of a stretch share."""
     return 1 << ((length - STEPS[0] + 1).bit_length() - 1)
 
 
 def _buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the strings of ``_depth(length) // 2`` and ``_depth(length)`` bytes at every offset."""
-    bucket, depth, full = _BYTE[data], 1, _depth(length)
+    """Buckets of the strings of lengths ``_depth(length) // 2`` and ``_depth(length)`` at every offset."""
+    bucket = _BYTE[data] if data.dtype == np.uint8 else _pair(data.astype(np.uint64), np.uint64(0))
+    depth, full = 1, _depth(length)
     short = bucket
     while depth < full:
         bucket = _pair(bucket[:-depth], bucket[depth:])
@@ -59,7 +97,7 @@ def _buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _whole(bucket: np.ndarray, start: np.ndarray, end: np.ndarray, depth: int) -> np.ndarray:
-    """Buckets of the strings from ``start`` to ``end``, of one to four times ``depth`` bytes."""
+    """Buckets of the strings from ``start`` to ``end``, of one to four times the length ``depth``."""
     last = end - depth
     third = (last - start + 2) // 3
     front = _pair(bucket[start], bucket[start + third])
@@ -134,13 +172,15 @@ def _finer_stretches(data: np.ndarray, offsets: np.ndarray, cores: np.ndarray, l
     return text, at - offsets[text], size, core, _whole(bucket, at, at + size + length - 1, depth)
 
 
-def _list_stretches(holders: DataFrame, length: int, step: int | None) -> DataFrame:
+def _list_stretches(holders: DataFrame, length: int, step: int | None, unit: int) -> DataFrame:
     """Stretches of the texts in ``data``; without ``step``, of whole documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, "data"):
                 data, offsets = utf8(rows, "data")
+                if unit == _CODE:
+                    data, offsets = data.view(np.uint32), offsets // unit
                 if step is None:
                     found = _first_stretches(data, offsets, length)
                 else:
@@ -168,12 +208,12 @@ def _settle(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repeated.select(*place), kinds.join(mixed, "core", "left_semi").select("core", *place)
 
 
-def _cut_out(holders: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """The bytes of each stretch, as texts of their own."""
+def _cut_out(holders: DataFrame, stretches: DataFrame, length: int, unit: int) -> DataFrame:
+    """The content of each stretch, as texts of their own."""
     wanted = stretches.groupBy(*_PLACE).agg(F.collect_list(F.struct("at", "size", "core")).alias("wanted"))
     cut = F.transform("wanted", lambda w: F.struct(
         (F.col("start") + w["at"]).alias("start"), w["core"].alias("core"),
-        F.substring("data", (w["at"] + 1).cast("int"), (w["size"] + length - 1).cast("int")).alias("data"),
+        F.substring("data", (w["at"] * unit + 1).cast("int"), ((w["size"] + length - 1) * unit).cast("int")).alias("data"),
     ))
     return (
         holders.join(wanted.withColumnsRenamed({c: f"wanted_{c}" for c in _PLACE}), F.expr(
@@ -182,31 +222,34 @@ def _cut_out(holders: DataFrame, stretches: DataFrame, length: int) -> DataFrame
     )
 
 
-def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Places where strings of ``length`` bytes start that also start elsewhere in ``documents``.
+def find_repeats(documents: DataFrame, length: int = LENGTH, unit: int = 1) -> DataFrame:
+    """Places where strings of ``length`` units start that also start elsewhere in ``documents``.
 
-    ``documents`` has doc_id, text_key (a hash of the text) and data (bytes).  Gives
+    ``documents`` has doc_id, text_key (a hash of the text) and data (units of ``unit`` bytes).  Gives
     doc_id, text_key, and the start and size of each run of such places.
     """
     holders = documents.withColumn("start", F.lit(0).cast("bigint"))
     found = []
     for step in (None, *STEPS):
-        stretches = write_table(_list_stretches(holders, length, step), "stretches")
+        stretches = write_table(_list_stretches(holders, length, step, unit), "stretches")
         repeated, mixed = _settle(stretches)
         found.append(repeated.select("doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), "size"))
         if step != STEPS[-1]:
-            holders = write_table(_cut_out(holders, mixed, length), "contexts")
+            holders = write_table(_cut_out(holders, mixed, length, unit), "contexts")
     repeats = found[0]
     for more in found[1:]:
         repeats = repeats.union(more)
     return repeats
 
 
-def _cut_away(data: bytes, runs: list[dict], length: int, whole_characters: bool) -> tuple[bytes, int]:
+def _cut_away(data: bytes, runs: list[dict], length: int, whole_characters: bool, words: bool) -> tuple[bytes, int]:
     """What is left of a text, and how many pieces were taken out."""
     kept, spans, done = [], 0, 0
+    places = [m.span() for m in _WORD.finditer(data)] if words else []
     for run in sorted(runs, key=lambda r: r["start"]):
         start, end = run["start"], run["start"] + run["size"] + length - 1
+        if words:
+            start, end = places[start][0], places[end - 1][1]
         if whole_characters:
             while data[start] & 0xC0 == 0x80:
                 start -= 1
@@ -220,7 +263,7 @@ def _cut_away(data: bytes, runs: list[dict], length: int, whole_characters: bool
 
 
 def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text",
-                   whole_characters: bool = False) -> DataFrame:
+                   whole_characters: bool = False, words: bool = False) -> DataFrame:
     """Cut every string of ``length`` bytes out of the texts that also starts anywhere else.
 
     Texts are UTF-8 bytes, null as empty.  Matches may overlap, even within a text,
@@ -229,15 +272,22 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
     runs); existing columns of these names are replaced.  ``whole_characters`` also
     removes characters that a cut would split.  Rows that repeat an id and text each
     count as an occurrence.  ``length`` must be at least 80.
+
+    With ``words``, ``length`` counts words instead, at least 40, and strings are equal if
+    their words are, whatever white space lies between them.
     """
-    if not 80 <= length <= _PIECE:
-        raise ValueError(f"length must be from 80 to {_PIECE}")
+    least = 40 if words else 80
+    if not least <= length <= _PIECE:
+        raise ValueError(f"length must be from {least} to {_PIECE}")
     df = df.drop(*({"kept", "n_removed", "n_spans"} - {doc_id, text}))
     data = F.coalesce(text, F.lit(""))
     key = F.xxhash64(data)
     documents = df.select(F.col(doc_id).alias("doc_id"), key.alias("text_key"), data.cast("binary").alias("data"))
+    # So many words and the blanks between them take twice as many bytes.
+    documents = documents.where(F.octet_length("data") >= (2 * length - 1 if words else length))
+    unit = _CODE if words else 1
     runs = (
-        find_repeats(documents.where(F.octet_length("data") >= length), length)
+        find_repeats(_with_word_codes(documents) if words else documents, length, unit)
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
         .select(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"), "runs")
     )
@@ -250,7 +300,7 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
             for rows in row_slices(batch.append_column("data", batch.column("row").field(text)), "data"):
                 before = [value.encode() for value in texts(rows, "data")]
                 after = [
-                    _cut_away(data, runs, length, whole_characters) if runs else (data, 0)
+                    _cut_away(data, runs, length, whole_characters, words) if runs else (data, 0)
                     for data, runs in zip(before, rows.column("runs").to_pylist())
                 ]
                 yield pa.RecordBatch.from_arrays(

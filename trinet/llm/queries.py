@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.llm import bpe, html_text, language, leaks, ngram_join, repeated_text, token_counts, top_k, warc
+from trinet.llm import (
+    bpe, html_text, language, leaks, ngram_join, repeated_text, secret_scan, term_divergence, token_counts, top_k, warc,
+    whitening,
+)
 from trinet.storage import work_dir
 
 TOKEN_LIMIT = 4096
+_FINITE = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('inf'))"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,8 +58,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest quantised inner product."""
-    usable = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('inf'))"
-    vectors = _table(spark, folder, "embeddings").where(usable).select(
+    vectors = _table(spark, folder, "embeddings").where(_FINITE).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("v")
     )
     return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
@@ -103,3 +106,34 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each page and its length in characters."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.with_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms that set each source apart."""
+    return term_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in steps of 1/64, whitened along their 16 strongest principal components."""
+    vectors = _table(spark, folder, "embeddings").where(_FINITE).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("vector")
+    )
+    return whitening.with_whitened(vectors).drop("vector")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: how many of each kind, and where all of them are."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(documents, secret_scan.fit_secret_model(documents))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "other")), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"), count("other"),
+    )

@@ -4,7 +4,7 @@ import datetime
 import os
 
 from trinet.operators.changes import closes_per_add, edge_changes, triangle_closures
-from trinet.streaming import events
+from trinet.streaming import events, history
 
 SCHEMA = (
     "event_id BIGINT, graph_id STRING, src STRING, dst STRING, op STRING, "
@@ -119,3 +119,26 @@ def test_hourly_counts_appear_once_over_several_runs(spark, scratch_dir):
     write_events(spark, src, later)
     assert closings() == [(at(0), 1), (at(300), 2)]
     assert closings() == [(at(0), 1), (at(300), 2)]
+
+
+def test_edge_history_corrects_touched_edges_after_a_restart(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "history")
+
+    def run():
+        found = history.stream_edge_history(spark, src, out, GLOB).collect()
+        return {tuple(r) for r in found if r.u == "a" and r.v == "b" and r.graph_id == "g"}, found
+
+    write_events(spark, src, [(1, "g", "a", "b", "add", 0, 0), (2, "g", "b", "a", "add", 5, 5), (3, "h", "a", "b", "add", 1, 1),
+                              (4, "g", "a", "b", "remove", 9, 9), (4, "g", "a", "b", "remove", 9, 9), (5, "g", "c", "a", "add", 3, 3)])
+    assert run()[0] == {("g", "a", "b", at(0), at(9))}
+    # A late remove turns the second add, which had no effect, into the start of a period.
+    write_events(spark, src, [(6, "g", "a", "b", "remove", 2, 30), (7, "g", "a", "c", "remove", 3, 31)])
+    periods, found = run()
+    assert periods == {("g", "a", "b", at(0), at(2)), ("g", "a", "b", at(5), at(9))}
+    assert len(found) == 3  # the period of a and c had no length
+    newest = spark.read.parquet(f"{out}/history").where("batch > 0").select("graph_id", "u", "v").distinct().collect()
+    assert sorted(map(tuple, newest)) == [("g", "a", "b"), ("g", "a", "c")]
+    df = spark.createDataFrame(found)
+    assert {tuple(r) for r in history.edges_at(df, at(3)).collect()} == {("h", "a", "b")}
+    assert {tuple(r) for r in history.edges_at(df, at(5)).collect()} == {("h", "a", "b"), ("g", "a", "b")}
+    assert run()[0] == periods  # nothing new arrived

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trinet.operators.edges import simple_edges
+from trinet.operators.edges import canonicalize, drop_loops, simple_edges
+from trinet.operators.growth import growth_by_day
 from trinet.operators.neighborhoods import closing_edges as closing_edges_of
 from trinet.operators.neighborhoods import forward_adjacency as forward_adjacency_of
 from trinet.operators.neighborhoods import wedges as wedges_of
@@ -18,7 +19,7 @@ from trinet.operators.suggestions import suggestions
 from trinet.operators.triangles import triangle_counts, triangles_of
 from trinet.plans.common import GRAPH, TABLE_EDGES_SQL
 from trinet.sources.tables import read_table
-from trinet.storage import checkpoint
+from trinet.storage import checkpoint, stored
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,18 @@ def table_triangle_count_by_graph(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def tenant_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """New and total edges and triangles of each tenant graph, for every UTC day with a new edge.
+
+    An edge appears on the day of the earliest row that has a date.
+    """
+    rows = drop_loops(_rows(spark, folder)).withColumn("second", F.unix_seconds("created_at"))
+    edges = canonicalize(rows, by=["graph_id", "second"]).groupBy("graph_id", "u", "v").agg(
+        F.date_from_unix_date(F.floor(F.min("second") / 86400).cast("int")).alias("day")
+    )
+    return growth_by_day(stored(edges, "dated_edges"), GRAPH)
+
+
 def forward_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's sorted larger neighbours, all tenants as one graph."""
     return forward_adjacency_of(_merged(spark, folder))
@@ -174,3 +187,20 @@ ranked AS (
   WHERE NOT EXISTS (SELECT 1 FROM spokes n WHERE n.graph_id = p.graph_id AND n.x = p.x AND n.z = p.y))
 SELECT graph_id, x AS vertex, CAST(rank AS INTEGER) AS rank, y AS suggestion, common
 FROM ranked WHERE rank <= 10"""
+TENANT_GROWTH_BY_DAY_SQL = TABLE_EDGES_SQL + """,
+dated AS (
+  SELECT graph_id, least(src, dst) AS u, greatest(src, dst) AS v, min(created_at)::DATE AS day
+  FROM edge_rows WHERE src <> dst GROUP BY ALL),
+counts AS (
+  SELECT graph_id, day, count(*) AS e, 0 AS t FROM dated GROUP BY ALL
+  UNION ALL
+  SELECT tt.graph_id, greatest(x.day, y.day, z.day), 0, count(*) FROM tt
+  JOIN dated x ON x.graph_id = tt.graph_id AND x.u = a AND x.v = b
+  JOIN dated y ON y.graph_id = tt.graph_id AND y.u = a AND y.v = c
+  JOIN dated z ON z.graph_id = tt.graph_id AND z.u = b AND z.v = c GROUP BY ALL),
+days AS (SELECT graph_id, day, sum(e) AS e, sum(t) AS t FROM counts GROUP BY ALL)
+SELECT graph_id, day, new_edges, new_triangles, edges, triangles FROM (
+  SELECT graph_id, day, e::BIGINT AS new_edges, t::BIGINT AS new_triangles,
+         (sum(e) OVER w)::BIGINT AS edges, (sum(t) OVER w)::BIGINT AS triangles
+  FROM days WINDOW w AS (PARTITION BY graph_id ORDER BY day NULLS FIRST))
+WHERE day IS NOT NULL"""

@@ -39,6 +39,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the checkpoint folder and read it back.
+
+    This cuts the lineage like :func:`checkpoint`, and Spark also knows the size of
+    the table when it plans the joins of the next round.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is there; other errors are raised."""
     try:

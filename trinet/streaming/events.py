@@ -53,7 +53,7 @@ def event_stream(
     return reader.parquet(f"{folder}/{glob}")
 
 
-def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], out: str) -> None:
+def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], out: str) -> None:
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -83,7 +83,7 @@ def ingest_events(
         invalid_events(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         batch.unpersist()
 
-    _run(_unique(event_stream(spark, folder, glob)), sink, out)
+    run_available(_unique(event_stream(spark, folder, glob)), sink, out)
     return out
 
 
@@ -112,14 +112,14 @@ def stream_late_events(
             late_seconds(late).alias("lateness_seconds"),
         ).write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
 
-    _run(_unique(event_stream(spark, folder, glob)), sink, out)
+    run_available(_unique(event_stream(spark, folder, glob)), sink, out)
     return spark.read.schema(
         "event_id BIGINT, graph_id STRING, event_time TIMESTAMP, arrival_time TIMESTAMP, "
         "lateness_seconds BIGINT, batch BIGINT"
     ).parquet(f"{out}/late").drop("batch")
 
 
-def _canonical(batch: DataFrame) -> DataFrame:
+def canonical_changes(batch: DataFrame) -> DataFrame:
     ev = valid_events(batch).where(F.col("src") != F.col("dst"))
     return ev.select(
         "event_id", "graph_id",
@@ -164,7 +164,7 @@ def maintain_edges(
             return
         batch.persist()
         prev = snaps.latest(before=batch_id)
-        changes = _canonical(batch)
+        changes = canonical_changes(batch)
         latest = _last_events(changes)
         if prev is None:
             state = latest
@@ -185,7 +185,7 @@ def maintain_edges(
         snaps.write(batch_id, tables)
         batch.unpersist()
 
-    _run(event_stream(spark, folder, glob), sink, out)
+    run_available(event_stream(spark, folder, glob), sink, out)
     return snaps, snaps.latest()
 
 
@@ -244,7 +244,7 @@ def approx_stream_triangle_count(
 def _ingested_changes(spark: SparkSession, folder: str, glob: str = EVENTS_FILE) -> DataFrame:
     out = ingest_events(spark, folder, glob=glob)
     ev = _read_batches(spark, f"{out}/events")
-    return _canonical(ev)
+    return canonical_changes(ev)
 
 
 def stream_triangle_closures(spark: SparkSession, folder: str, glob: str = EVENTS_FILE) -> DataFrame:
@@ -275,7 +275,7 @@ def stream_triangle_counts_hourly(
 
     def hours(since) -> DataFrame:
         """Closings of the hours that end after ``since``."""
-        closings = triangle_closures(_canonical(log()))
+        closings = triangle_closures(canonical_changes(log()))
         counts = closings.groupBy("graph_id", F.window("closed_at", "1 hour").alias("w")).agg(
             F.count(F.lit(1)).alias("closings")
         ).select("graph_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "closings")
@@ -299,7 +299,7 @@ def stream_triangle_counts_hourly(
         mark = spark.range(1).select(F.lit(upto).cast("timestamp").alias("watermark"))
         snaps.write(batch_id, {"hours": closed, "watermark": mark})
 
-    _run(_unique(event_stream(spark, folder, glob)), sink, out)
+    run_available(_unique(event_stream(spark, folder, glob)), sink, out)
     last = snaps.latest()
     if last is None:
         return spark.createDataFrame(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Bytes of text worked on at once; numpy temporaries take some tens of times as much.
 SLICE_BYTES = 1 << 20
@@ -38,3 +41,22 @@ def utf8(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a column, null as the empty text."""
     return pc.fill_null(batch.column(column), "").to_pylist()
+
+
+def map_batches(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``df.mapInArrow(work, schema)``, after which a worker gives its free memory back.
+
+    Spark keeps workers for later tasks.  What they hold unused would otherwise stay
+    taken on the executor beside the next job's own workers.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return df.mapInArrow(run, schema)

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from trinet.llm.batches import row_slices, texts
+from trinet.llm.batches import map_batches, row_slices, texts
 from trinet.llm.tables import with_fields
 
 # How the byte-level pre-tokeniser splits a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Words and pairs of neighbours that a task remembers.
 WORDS_KEPT = 200_000
+PAIRS_KEPT = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -54,7 +56,6 @@ class ByteBpe:
         self.ids = {bytes(letters[c] for c in t): i for t, i in plain.items()}
         self.bytes: dict[int, bytes] = {i: b for b, i in self.ids.items()}
         self.bytes |= {i: t.encode() for t, i in added.items()}
-        self.longest = max(map(len, self.ids))
         self.rank: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}  # token: rank of its merge, left, right
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -63,7 +64,14 @@ class ByteBpe:
             self.rank.setdefault((a, b), rank)
             self.made.setdefault(whole, (rank, a, b))
         self.reachable: dict[int, bool] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        # Every token that its own bytes give, and the lengths of those that end in the same three bytes.
+        self.usable = {b: i for b, i in self.ids.items() if self._is_reached(i)}
+        ends: dict[bytes, set[int]] = {}
+        for token in self.usable:
+            if len(token) > 2:
+                ends.setdefault(token[-3:], {1, 2}).add(len(token))
+        self.lengths = {end: tuple(sorted(sizes, reverse=True)) for end, sizes in ends.items()}
+        self.neighbours: dict[int, bool] = {}
 
     def _stay_apart(self, left: int, right: int, limit: float) -> bool:
         """No merge of a rank below ``limit`` joins the end of ``left`` to the start of ``right``.
@@ -94,51 +102,67 @@ class ByteBpe:
             self.reachable[token] = known
         return known
 
-    def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """Last token of the encoding of ``word[:end]``; ``last`` has those of shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = self.ids.get(word[start:end])
-            if token is None or not self._is_reached(token):
-                continue
-            if start == 0:
-                return token
-            pair = (last[start], token)
-            apart = self.neighbours.get(pair)
-            if apart is None:
-                if len(self.neighbours) > 1_000_000:
-                    self.neighbours.clear()
-                apart = self.neighbours[pair] = self._stay_apart(*pair, float("inf"))
-            if apart:
-                return token
-        raise ValueError("the vocabulary lacks a byte")
+    def _follows(self, left: int, token: int) -> bool:
+        """``token`` can stand after ``left`` in an encoding."""
+        pair = left << 32 | token
+        apart = self.neighbours.get(pair)
+        if apart is None:
+            if len(self.neighbours) >= PAIRS_KEPT:
+                self.neighbours.clear()
+            apart = self.neighbours[pair] = self._stay_apart(left, token, float("inf"))
+        return apart
+
+    def _extend(self, word: bytes, last: list[int]) -> None:
+        """Add the last token of every further prefix of ``word`` to those of the shorter ones.
+
+        The longest token that can follow the encoding before it is the one.  Only
+        lengths are tried at which some token ends in the same bytes.
+        """
+        lengths, usable, neighbours = self.lengths, self.usable, self.neighbours
+        for end in range(len(last), len(word) + 1):
+            for size in lengths.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
+                start = end - size
+                if start < 0:
+                    continue
+                token = usable.get(word[start:end])
+                if token is None:
+                    continue
+                if start == 0 or neighbours.get(last[start] << 32 | token) or self._follows(last[start], token):
+                    last.append(token)
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a byte")
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
         out, before, last = {}, b"", [-1]
         for word in sorted(words):  # code-point order is the order of the UTF-8 bytes
             data = word.encode()
-            shared = len(os.path.commonprefix((before, data)))
+            size = min(len(before), len(data))
+            unlike = int.from_bytes(before[:size]) ^ int.from_bytes(data[:size])
+            shared = size - (unlike.bit_length() + 7) // 8
             del last[shared + 1 :]
-            for end in range(shared + 1, len(data) + 1):
-                last.append(self._last_token(data, end, last))
+            self._extend(data, last)
             ids, end = [], len(data)
             while end:
                 ids.append(last[end])
                 end -= len(self.bytes[last[end]])
-            out[word], before = np.array(ids[::-1], "<u4").tobytes(), data
+            out[word], before = struct.pack(f"<{len(ids)}I", *reversed(ids)), data
         return out
 
-    def pieces(self, text: str) -> Iterator[str | int]:
+    def pieces(self, text: str) -> list[str | int]:
         """The words of a text; an added token's string gives its id."""
-        for part in self.special_split.split(text) if self.special_split else [text]:
-            if part in self.special:
-                yield self.special[part]
-            else:
-                yield from WORD.findall(part)
+        parts = self.special_split.split(text) if self.special_split else [text]
+        if len(parts) == 1:
+            return WORD.findall(text)
+        found: list[str | int] = []
+        for part in parts:
+            found += [self.special[part]] if part in self.special else WORD.findall(part)
+        return found
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of a sequence of ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that a sequence of ids stands for."""
+        return b"".join([self.bytes[i] for i in struct.unpack(f"<{len(ids) // 4}I", ids)])
 
 
 def with_token_ids(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids",
@@ -156,20 +180,24 @@ def with_token_ids(df: DataFrame, tokenizer_path: str, text: str = "text", ids:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(SparkFiles.get(file))
         known: dict[str | int, bytes] = {}
+        back: dict[str | int, bytes] = {}
         for batch in batches:
             for rows in row_slices(batch, text):
-                split = [list(bpe.pieces(value)) for value in texts(rows, text)]
+                split = [bpe.pieces(value) for value in texts(rows, text)]
                 words = {w for pieces in split for w in pieces}
                 if len(known) + len(words) > WORDS_KEPT:
                     known.clear()
+                    back.clear()
                 new = words - known.keys()
                 known.update(bpe.encode_words({w for w in new if isinstance(w, str)}))
-                known.update((w, np.array([w], "<u4").tobytes()) for w in new if isinstance(w, int))
+                known.update((w, struct.pack("<I", w)) for w in new if isinstance(w, int))
+                back.update((w, bpe.decode(known[w])) for w in new)
                 encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-                back = [bpe.decode(np.frombuffer(x, "<u4")) for x in encoded]
+                # A character may be cut by a word's end: only the whole text is read as UTF-8.
+                texts_back = [b"".join(map(back.__getitem__, pieces)).decode("utf-8", "replace") for pieces in split]
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(encoded, pa.binary()), pa.array(back, pa.string())],
+                    [*rows.columns, pa.array(encoded, pa.binary()), pa.array(texts_back, pa.string())],
                     [*rows.schema.names, ids, decoded],
                 )
 
-    return df.mapInArrow(encode, with_fields(df, f"`{ids}` binary, `{decoded}` string"))
+    return df.transform(map_batches, encode, with_fields(df, f"`{ids}` binary, `{decoded}` string"))

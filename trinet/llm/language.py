@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinet.llm.batches import row_slices, texts
+from trinet.llm.batches import map_batches, row_slices, texts
 from trinet.llm.tables import with_fields
 
 UNKNOWN = "und"
+# Bytes scored at once, each with a number for every language.
+SLICE_BYTES = 1 << 18
 # Training texts per language, on average; whole texts, drawn at random with a fixed seed.
 TRAINING_TEXTS = 400
 # A context seen less often than this in every language is left to its shorter one.
@@ -82,7 +84,7 @@ def fit_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, training_texts / sizes[k]))])
     counts = (
         labelled.where(F.rand(seed=7) < share[F.col("lang")])
-        .mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
+        .transform(map_batches, _count_grams, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     )
     gram, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
@@ -140,7 +142,7 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for rows in row_slices(batch, text):
+            for rows in row_slices(batch, text, SLICE_BYTES):
                 documents = texts(rows, text)
                 names, scores = [UNKNOWN] * len(documents), [0.0] * len(documents)
                 if model.languages:
@@ -155,4 +157,4 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
                     [*rows.schema.names, "lang_pred", "score"],
                 )
 
-    return df.mapInArrow(predict, with_fields(df, "lang_pred string, score double"))
+    return df.transform(map_batches, predict, with_fields(df, "lang_pred string, score double"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinet.llm.batches import row_slices, utf8
+from trinet.llm.batches import map_batches, row_slices, utf8
 from trinet.llm.tables import connected_components, join_side, with_fields, write_table
 from trinet.llm.words import mix, shingles, word_hashes
 from trinet.storage import checkpoint
@@ -69,7 +69,7 @@ def _frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["number"])
 
     counts = (
-        documents.select("text").where(F.rand(seed=3) < share).mapInArrow(list_shingles, "number bigint")
+        documents.select("text").where(F.rand(seed=3) < share).transform(map_batches, list_shingles, "number bigint")
         .groupBy("number").count().where(F.col("count") >= FREQUENT_IN).toArrow()
     )
     number = counts.column("number").to_numpy().view(np.uint64)
@@ -150,7 +150,7 @@ def _split_hubs(members: DataFrame, described: DataFrame, similarity: int) -> Da
     short = F.transform("prefix", lambda x: F.when(x < 0, x.bitwiseAND(2**31 - 1) - 2**31).otherwise(F.shiftright(x, 32)).cast("int"))
     wanted = members.where("few").select("hub", "at_id", "at_key")
     rows = _at(described, wanted).select("hub", "set_id", "n", short.alias("prefix"))
-    parts = rows.repartition("hub").sortWithinPartitions("hub").mapInArrow(split, "hub bigint, set_id bigint")
+    parts = rows.repartition("hub").sortWithinPartitions("hub").transform(map_batches, split, "hub bigint, set_id bigint")
     return checkpoint(parts.union(members.where("NOT few").select("hub", "set_id")).distinct())
 
 
@@ -243,7 +243,7 @@ def _join_blocks(spelled: DataFrame, similarity: int) -> DataFrame:
         if held:
             yield links()
 
-    return spelled.repartition("task").sortWithinPartitions("task").mapInArrow(join, "a bigint, b bigint")
+    return spelled.repartition("task").sortWithinPartitions("task").transform(map_batches, join, "a bigint, b bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -288,11 +288,11 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     def links_within(tasks: DataFrame) -> DataFrame:
         """Links between the sets that share a task, each spelled out from a text that has it."""
         rows = _at(documents, tasks.join(sets, "set_id")).select("task", "set_id", "joined", "text")
-        spelled = rows.mapInArrow(spell_out, with_fields(rows.drop("text"), "numbers binary"))
+        spelled = rows.transform(map_batches, spell_out, with_fields(rows.drop("text"), "numbers binary"))
         return checkpoint(_join_blocks(spelled, similarity))
 
     kind = dict(documents.dtypes)["doc_id"]
-    described = write_table(documents.mapInArrow(
+    described = write_table(documents.transform(map_batches,
         describe, f"doc_id {kind}, text_key bigint, set_id bigint, n bigint, prefix array<bigint>"
     ), "sets")
     # Equal sets are one from here on, and one text stands for them.

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinet.llm.batches import row_slices, texts, utf8
+from trinet.llm.batches import map_batches, row_slices, texts, utf8
 from trinet.llm.tables import with_fields, write_table
 
 LENGTH = 400  # bytes
@@ -75,7 +75,7 @@ def _with_word_codes(documents: DataFrame) -> DataFrame:
                 data = pa.array([codes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
                 yield rows.set_column(rows.schema.get_field_index("data"), "data", data)
 
-    return documents.mapInArrow(code, documents.schema)
+    return documents.transform(map_batches, code, documents.schema)
 
 
 def _depth(length: int) -> int:
@@ -194,7 +194,7 @@ def _list_stretches(holders: DataFrame, length: int, step: int | None, unit: int
                     )
 
     schema = with_fields(holders.select(*_PLACE), "at bigint, size bigint, core bigint, whole bigint")
-    return holders.mapInArrow(find, schema)
+    return holders.transform(map_batches, find, schema)
 
 
 def _settle(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -313,4 +313,4 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
                 )
 
     schema = with_fields(joined.select("row"), "kept binary, n_removed bigint, n_spans bigint")
-    return joined.mapInArrow(cut, schema).select("row.*", "kept", "n_removed", "n_spans")
+    return joined.transform(map_batches, cut, schema).select("row.*", "kept", "n_removed", "n_spans")

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -195,6 +196,27 @@ def test_articles_inside_wrappers_named_like_side_parts():
     assert html_text.main_text(around.format(text), tree) == "Search\n\nSome words."
 
 
+@pytest.mark.parametrize("name", [
+    "cookie-notice", "cookie-banner", "ad-slot", "comment-list", "user-comments", "comments-area", "related-posts",
+    "share-buttons", "newsletter-signup", "sidebar-left",
+])
+def test_side_parts_named_in_several_words(name):
+    tree = html_text.default_tree()
+    side, body = f"<div class='box {name}'><p>{'Aside ' * 40}</p></div>", f"<p>{'Body ' * 60}</p>"
+    for page in (f"{side}<article>{body}</article>", f"<article>{body}{side}{body}</article>", f"<div>{body}{side}</div>"):
+        assert set(html_text.main_text(page, tree).split()) == {"Body"}
+    assert html_text.main_text(f"<div class='{name}'><article>{body}</article></div>", tree).split()[0] == "Body"
+
+
+def test_time_of_unclosed_tags():
+    tree = html_text.default_tree()
+    page = "<p>Text</p>" + "<svg x='" * 200_000
+    start = time.process_time()
+    assert html_text.main_text(page, tree).startswith("Text")
+    assert time.process_time() - start < 20
+    assert html_text.main_text("<article><p>a</p> b < c <!-- > d", tree).split() == "a b < c".split()
+
+
 def test_long_paragraphs_of_plain_pages():
     tree = html_text.default_tree()
     for sizes in ((2, 300, 60), (3, 90), (40,), (4, 70, 5, 35, 6, 200, 30)):

@@ -44,6 +44,8 @@ _SIDE_WORDS = re.compile(
     r"footer|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|search|share|sharing|sidebar|signup|"
     r"social|sponsor\w*|subscribe|toolbar|widget|(comments?|related|reply|replies|respond))"
 )
+# Names such as "has-sidebar" or "comments-wrapper" may belong to what holds the whole page.
+_LAYOUT_WORDS = frozenset("body col column columns container content has layout main no page site with without wrap wrapper".split())
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 # Their ids are link targets within a text and say nothing about the part.
 _ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figure tr td th".split())
@@ -173,7 +175,13 @@ def _side_part(tag: str, attributes: str, in_article: bool, after_article: bool)
         if name == "id" and (tag in _ANCHORS or (tag == "section" and in_article)):
             continue
         for word in value.split() if name in ("class", "id", "role") else ():
-            if side := _SIDE_WORDS.fullmatch(word):
+            side = _SIDE_WORDS.fullmatch(word)
+            if not side and tag not in _ANCHORS and (name == "class" or not in_article):
+                # "cookie-notice", "user-comments": one word of the name is enough.
+                words = re.split("[-_]+", word)
+                if _LAYOUT_WORDS.isdisjoint(words):
+                    side = next(filter(None, map(_SIDE_WORDS.fullmatch, words)), None)
+            if side:
                 # Comments and related pages that follow an article are often articles themselves.
                 found = max(found, _SIDE if side[1] and after_article else _WRAPPER)
     return found
@@ -203,6 +211,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         parts.clear()
         linked = 0
 
+    # No tag ends behind the last ">": what looks like one there is text, and is not searched for its end.
+    last = page.rfind(">") + 1
+    page = page[:last] + re.sub("<(?!!--)", "&lt;", page[last:])
     at = 0
     for m in _MARKUP.finditer(page):
         text(m.start())

@@ -1,5 +1,6 @@
 """Components, ranks, distances, spellings and path arguments against brute force."""
 
+import collections
 import os
 import random
 
@@ -7,11 +8,14 @@ import numpy as np
 import pytest
 
 from tests import helpers
+from trinet.operators.communities import communities
 from trinet.operators.components import component_labels, connected_components
 from trinet.operators.distances import hops_to_nearest
 from trinet.operators.ranks import pagerank
 from trinet.operators.spellings import spelling_variants
+from trinet.plans import structure
 from trinet.plans.files import triangles_by_path, triangles_from_paths
+from trinet.plans.graph_metrics import edge_distinct_by_graph
 
 
 def smallest_reachable(links):
@@ -50,6 +54,63 @@ def test_components_of_graphs_never_mix(spark):
     }
 
 
+def modularity(edges, group):
+    inside, ends = collections.Counter(), collections.Counter()
+    for u, v in edges:
+        inside[group[u]] += group[u] == group[v]
+        ends[group[u]] += 1
+        ends[group[v]] += 1
+    return sum(inside[g] / len(edges) - (ends[g] / (2 * len(edges))) ** 2 for g in ends)
+
+
+@pytest.mark.parametrize("task_links", [120, 1_000_000])
+def test_communities_of_known_graphs(spark, task_links):
+    rnd = random.Random(4)
+
+    def clique(first, n):
+        return [(i, j) for i in range(first, first + n) for j in range(first + 1, first + n) if i < j]
+
+    ring = [e for k in range(8) for e in clique(k * 6, 6)] + [(k * 6, (k * 6 + 6) % 48 + 1) for k in range(8)]
+    graphs = {"ring of cliques": ring, "clique": clique(0, 9), "star": [(0, i) for i in range(1, 30)], "edge": [(1, 2)],
+              "random": [(rnd.randrange(40), rnd.randrange(40)) for _ in range(120)]}
+    graphs = {g: helpers.simple([(f"{a:02}", f"{b:02}") for a, b in edges]) for g, edges in graphs.items()}
+    rows = [(g, u, v) for g, edges in graphs.items() for u, v in edges]
+    found = communities(spark.createDataFrame(rows, "graph_id STRING, u STRING, v STRING"), task_links=task_links).collect()
+    assert len(found) == sum(len(helpers.adjacency(edges)) for edges in graphs.values())
+    for g, edges in graphs.items():
+        group = {r.vertex: r.community for r in found if r.graph_id == g}
+        assert set(group) == set(helpers.adjacency(edges))
+        assert all(name == min(v for v in group if group[v] == name) for name in group.values())
+        assert modularity(edges, group) >= (0.2 if g == "random" else -1e-9)
+        if g == "ring of cliques":
+            assert group == {f"{v:02}": f"{v // 6 * 6:02}" for v in range(48)}
+
+
+def test_communities_found_in_rounds_only(spark):
+    edges = [("g", "a", "b"), ("g", "a", "c"), ("g", "b", "c"), ("g", "c", "d"), ("g", "d", "e"), ("g", "d", "f"), ("g", "e", "f"), ("h", "a", "b")]
+    found = communities(spark.createDataFrame(edges, "graph_id STRING, u STRING, v STRING"), task_links=0)
+    assert {tuple(r) for r in found.collect()} == {
+        *(("g", v, "a") for v in "abc"), *(("g", v, "d") for v in "def"), ("h", "a", "a"), ("h", "b", "a"),
+    }
+
+
+def test_communities_of_no_edges(spark):
+    assert communities(spark.createDataFrame([], "graph_id STRING, u STRING, v STRING")).collect() == []
+
+
+def test_communities_of_registered_graphs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    edges = collections.defaultdict(list)
+    for r in edge_distinct_by_graph(spark, folder).collect():
+        edges[r.graph_id].append((r.u, r.v))
+    groups = collections.defaultdict(dict)
+    for r in structure.communities_by_graph(spark, folder).collect():
+        groups[r.graph_id][r.vertex] = r.community
+    assert groups.keys() == edges.keys()
+    for g, own in edges.items():
+        assert modularity(own, groups[g]) >= (0.45 if len(own) >= 1000 else -1e-9)
+
+
 @pytest.mark.parametrize("task_links", [0, 1_000_000])
 def test_pagerank_solves_its_equations(spark, task_links):
     rnd = random.Random(2)

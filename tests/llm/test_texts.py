@@ -92,6 +92,21 @@ def test_near_duplicate_groups(spark, monkeypatch, split_sets, block_shingles):
     ]
 
 
+def test_long_words_count_as_in_the_library():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, model, rnd = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.PieceModel(path), random.Random(6)
+    parts = ["abcdefghijklmnopqrstuvwxyz", "etains", ["et", "er", "ation", "in", "the"], "的一是不了人我在", "-=", "x", ["ab"]]
+    words = ["".join(rnd.choice(p) for _ in range(n)) for n in (3, 33, 70, 400, 5000) for p in parts for _ in range(3)]
+    marked = [token_counts.SPACE + w for w in words]
+    assert model.count(marked).tolist() == [len(library.encode(w)) for w in words]
+    start = time.process_time()
+    long = "".join(rnd.choice(parts[0]) for _ in range(200_000))
+    assert model.count([token_counts.SPACE + long])[0] == len(library.encode(long))
+    assert time.process_time() - start < 20
+
+
 def test_token_counts_and_ids_match_the_libraries(spark, small_dir):
     import sentencepiece
     import tokenizers

@@ -3,6 +3,10 @@
 The distinct words of a batch lie in one ragged numpy array of symbols.  In
 each round every word merges its best-ranked pair, all words together, until
 no word has a pair left; the symbols that survive are its tokens.
+
+A long word, such as a text without blanks, merges in many places at once.  What a
+merge sets off stays within one piece, so two places further apart than two of the longest
+pieces never meet, and each may merge as soon as no better pair is near.
 """
 
 from __future__ import annotations
@@ -57,13 +61,8 @@ class PieceModel:
             if p[:k] in ids and p[k:] in ids
         )
         self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
-        # A piece is final when no better-ranked piece contains it at an edge: then all its
-        # occurrences in a word may merge in one round without changing what comes next.
-        best = np.full(self.n, _NONE)
-        np.minimum.at(best, self.pairs // self.n, self.ranks)
-        np.minimum.at(best, self.pairs % self.n, self.ranks)
-        self.final = np.zeros(len(ranks), bool)
-        self.final[self.ranks] = best[self.merged] > self.ranks
+        # Merges this many symbols apart do not influence each other; a power of two.
+        self.reach = 1 << (2 * max(map(len, normal)) - 1).bit_length()
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key = left * self.n + right
@@ -71,6 +70,27 @@ class PieceModel:
         found = self.pairs[at] == key
         return np.where(found, self.ranks[at], _NONE), self.merged[at]
 
+    def _best_nearby(self, rank: np.ndarray) -> np.ndarray:
+        """Where a pair ranks before all others less than ``reach`` away; of equal ones the left comes first."""
+        order = np.where(rank == _NONE, _NONE, rank * len(rank) + np.arange(len(rank)))
+        least, width = order.copy(), 1
+        while width < self.reach:
+            least[:-width] = np.minimum(least[:-width], least[width:])
+            width *= 2
+        before = np.r_[np.full(width - 1, least[0]), least][: len(least)]
+        return (order == np.minimum(least, before)) & (rank != _NONE)
+
+    def _calm(self, hit: np.ndarray, symbol: np.ndarray, owner: np.ndarray, rank: np.ndarray, merged: np.ndarray) -> np.ndarray:
+        """Which of these merges, made from the left, do not give rise to a better-ranked pair."""
+        new, last = merged[hit], len(symbol) - 1
+        left, right = np.maximum(hit - 1, 0), np.minimum(hit + 2, last)
+        # The left neighbour may be the piece that the merge before has just made.
+        joined = np.r_[False, np.diff(hit) == 2]
+        left_symbol = np.where(joined, np.r_[new[:1], new[:-1]], symbol[left])
+        worse_left = (self._pair_ranks(left_symbol, new)[0] > rank[hit]) | (hit == 0) | (owner[left] != owner[hit])
+        worse_right = (self._pair_ranks(new, symbol[right])[0] > rank[hit]) | (hit + 2 > last) | (owner[right] != owner[hit])
+        return worse_left & worse_right
+
     def count(self, words: list[str]) -> np.ndarray:
         """Tokens of each word; words are not empty."""
         lengths = np.array([len(w) for w in words])
@@ -99,9 +119,17 @@ class PieceModel:
             chain = np.r_[True, np.diff(hit) != 1]
             first = np.maximum.accumulate(np.where(chain, np.arange(len(hit)), 0))
             hit = hit[(np.arange(len(hit)) - first) % 2 == 0]
-            # A piece that may still grow into a better-ranked one merges once a round.
+            # Where a word merges in several places, one that gives rise to a better-ranked pair is the last.
             leads = np.r_[True, owner[hit][1:] != owner[hit][:-1]]
-            hit = hit[leads | self.final[rank[hit]]]
+            several = np.flatnonzero(~leads | ~np.r_[leads[1:], True])
+            if len(several):
+                stirred = np.cumsum(~self._calm(hit[several], symbol, owner, rank, merged))
+                before = np.r_[0, stirred[:-1]]
+                late = before > np.maximum.accumulate(np.where(leads[several], before, 0))
+                hit = np.delete(hit, several[late])
+            if sizes.max() > self.reach:
+                long = np.flatnonzero(np.repeat(sizes > self.reach, sizes)[:-1])
+                hit = np.union1d(hit, long[self._best_nearby(rank[long])])
             symbol[hit], tokens[hit] = merged[hit], 1
             open_symbol[hit + 1] = False
             symbol, tokens, owner = symbol[open_symbol], tokens[open_symbol], owner[open_symbol]
@@ -111,7 +139,8 @@ class PieceModel:
 def with_token_counts(df: DataFrame, model_path: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of every whole text under a sentencepiece BPE model.
 
-    Null and empty texts have 0 tokens.  Begin, end and other control pieces are
+    Null and empty texts have 0 tokens.  Very long texts and words are counted whole, in time about
+    in proportion to their length.  Begin, end and other control pieces are
     not added, and their strings inside a text count as ordinary text.  An
     existing column ``name`` is replaced.  ``model_path`` is sent to the executors.
     """

@@ -27,6 +27,8 @@ SPACE = "▁"
 # A word with the blanks before it.  No piece of the model continues past a word's end.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORDS_KEPT = 200_000
+# Words of more symbols merge in many places at once; for shorter ones the search costs more than it saves.
+LONG_WORD = 256
 _NONE = np.iinfo(np.int64).max
 
 
@@ -127,8 +129,8 @@ class PieceModel:
                 before = np.r_[0, stirred[:-1]]
                 late = before > np.maximum.accumulate(np.where(leads[several], before, 0))
                 hit = np.delete(hit, several[late])
-            if sizes.max() > self.reach:
-                long = np.flatnonzero(np.repeat(sizes > self.reach, sizes)[:-1])
+            if sizes.max() > LONG_WORD:
+                long = np.flatnonzero(np.repeat(sizes > LONG_WORD, sizes)[:-1])
                 hit = np.union1d(hit, long[self._best_nearby(rank[long])])
             symbol[hit], tokens[hit] = merged[hit], 1
             open_symbol[hit + 1] = False

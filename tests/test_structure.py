@@ -63,7 +63,7 @@ def modularity(edges, group):
     return sum(inside[g] / len(edges) - (ends[g] / (2 * len(edges))) ** 2 for g in ends)
 
 
-@pytest.mark.parametrize("task_links", [120, 1_000_000])
+@pytest.mark.parametrize("task_links", [40, 1_000_000])
 def test_communities_of_known_graphs(spark, task_links):
     rnd = random.Random(4)
 

@@ -22,12 +22,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.functions.order import sort3
 from trinet.operators.edges import simple_edges
-from trinet.storage import checkpoint
+from trinet.operators.small_graphs import Graphs, solve_by_size
+from trinet.storage import stored
 
 
 def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +77,24 @@ def out_neighbours(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def closing_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return closing_rows_and_outs(edges, by)[0]
+    """``by..., s, t, common``: edges with the vertices closing them, every triangle once.
+
+    Small graphs are solved each within one task; see :func:`closing_rows_and_outs` for
+    the others, and for edges that belong to no graph of their own.
+    """
+    if not by:
+        return closing_rows_and_outs(edges)[0]
+    return solve_by_size(
+        edges, by, _closing_rows, "s STRING, t STRING, common ARRAY<STRING>",
+        lambda large: closing_rows_and_outs(large, by)[0],
+    )
+
+
+def _closing_rows(graphs: Graphs) -> pa.Table:
+    (s, t, w), (edge, _, _) = graphs.triangles()
+    first = np.flatnonzero(np.r_[True, edge[1:] != edge[:-1]][: len(edge)])
+    common = pa.ListArray.from_arrays(pa.array(np.r_[first, len(edge)], pa.int32()), graphs.name(w))
+    return graphs.rows(s[first], s=graphs.name(s[first]), t=graphs.name(t[first]), common=common)
 
 
 def closing_rows_and_outs(edges: DataFrame, by: Sequence[str] = ()):
@@ -83,12 +103,12 @@ def closing_rows_and_outs(edges: DataFrame, by: Sequence[str] = ()):
     ``common`` holds the out-neighbours shared by ``s`` and ``t``; each element
     is one triangle, so ``sum(size(common))`` counts triangles without listing
     them.  Edges whose head has no out-neighbour have no row.  Runs one job
-    to checkpoint the out-neighbour arrays.
+    to store the out-neighbour arrays.
     """
     by = list(by)
-    # The arrays are joined with themselves: materialise them once (a reliable
-    # checkpoint) instead of computing degrees and orientation twice.
-    outs = checkpoint(out_neighbours(oriented_edges(edges, by), by))
+    # The arrays are joined with themselves: materialise them once
+    # instead of computing degrees and orientation twice.
+    outs = stored(out_neighbours(oriented_edges(edges, by), by), "out_neighbours")
     heads = outs.select(*by, "s", "outs", F.explode("outs").alias("t"))
     tails = outs.select(*by, F.col("s").alias("t"), F.col("outs").alias("outs_t"))
     rows = heads.join(tails, [*by, "t"]).select(

@@ -8,7 +8,7 @@ from trinet.operators.edges import simple_edges
 from trinet.sources.graphs import attach_graphs
 from trinet.sources.parse import parse_edges
 from trinet.sources.tables import read_table
-from trinet.storage import checkpoint
+from trinet.storage import stored
 
 GRAPH = ["graph_id"]
 
@@ -43,10 +43,10 @@ def graph_edge_table(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`graph_edges` of the project tables, materialised once.
 
     Triangle jobs read the simple graph several times (degrees, orientation,
-    zero rows); a reliable checkpoint computes the parse and de-duplication
+    zero rows); storing it computes the parse and de-duplication
     once and cuts the lineage.
     """
-    return checkpoint(graph_edges(lines_table(spark, folder), manifest_table(spark, folder)))
+    return stored(graph_edges(lines_table(spark, folder), manifest_table(spark, folder)), "edges")
 
 
 def merged_edges(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from trinet.plans.common import (
 from trinet.sources.graphs import attach_graphs
 from trinet.sources.parse import parse_edges
 from trinet.sources.tables import read_table
-from trinet.storage import checkpoint
+from trinet.storage import stored
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def triangle_count_by_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def triangle_count_merged(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the triangle count of all edge lines taken as one graph."""
-    return triangle_counts(checkpoint(merged_edges(lines_table(spark, folder))))
+    return triangle_counts(stored(merged_edges(lines_table(spark, folder)), "edges"))
 
 
 def vertex_degrees_by_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +236,7 @@ def triangles_shared_by_graphs(spark: SparkSession, folder: str) -> DataFrame:
 
 def triangles_only_when_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles of the merged graph that are a triangle of no single registered graph."""
-    merged = triangles_of(checkpoint(merged_edges(lines_table(spark, folder))))
+    merged = triangles_of(stored(merged_edges(lines_table(spark, folder)), "edges"))
     per_graph = triangles_by_graph(spark, folder).select("a", "b", "c")
     return merged.join(per_graph, ["a", "b", "c"], "left_anti")
 

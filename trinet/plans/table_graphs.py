@@ -19,7 +19,7 @@ from trinet.operators.suggestions import suggestions
 from trinet.operators.triangles import triangle_counts, triangles_of
 from trinet.plans.common import GRAPH, TABLE_EDGES_SQL
 from trinet.sources.tables import read_table
-from trinet.storage import checkpoint, stored
+from trinet.storage import stored
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,13 +28,13 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merged(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
     edges = simple_edges(_rows(spark, folder))
-    return checkpoint(edges) if reused else edges
+    return stored(edges, "edges") if reused else edges
 
 
 def _per_tenant(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
     """The tenant graphs; ``reused`` materialises them for plans that read them often."""
     edges = simple_edges(_rows(spark, folder), by=GRAPH)
-    return checkpoint(edges) if reused else edges
+    return stored(edges, "edges") if reused else edges
 
 
 def table_simple_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,17 @@ import random
 import pytest
 
 from tests import helpers
-from trinet.operators import dense
+from trinet.operators import dense, small_graphs
 from trinet.operators.dense import triangle_components, triangle_core, truss_communities, truss_numbers
 from trinet.operators.edges import simple_edges
 
 
+@pytest.fixture(autouse=True)
+def in_rounds(monkeypatch):
+    """Small graphs take the way of large ones here; tests.test_small_graphs compares both."""
+    monkeypatch.setattr(small_graphs, "TASK_LINKS", 0)
+
+
 def graph_rows(seed):
     rnd = random.Random(seed)
     rows = []

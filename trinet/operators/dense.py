@@ -1,7 +1,7 @@
 """Dense-subgraph operators built on the triangle list: trusses, triangle cores and
 triangle-connected components.
 
-They are iterative.  Every round is a handful of joins and aggregations over
+A small graph is solved within one task.  For larger ones the operators are iterative.  Every round is a handful of joins and aggregations over
 the triangle table, and its result is checkpointed (reliably, to the session's
 checkpoint folder) so that lineage stays short and a lost executor recomputes
 at most one round.  Loops stop when a round changes nothing; there is no
@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trinet.operators.small_graphs import Graphs, solve_by_size
 from trinet.operators.triangles import triangles_of
-from trinet.storage import checkpoint
+from trinet.storage import checkpoint, stored
 
 
 def triangle_incidences(tris: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -120,7 +123,30 @@ def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     edges at once from the previous values, and late rounds, where few values
     still change, touch only the triangles around the changed edges.  The loop
     ends when a round changes no value.
+
+    Small graphs are peeled each within one task instead.
     """
+    if not by:
+        return _truss_in_rounds(edges, by)
+    found = solve_by_size(edges, by, _truss, "u STRING, v STRING, truss INT", lambda large: _truss_in_rounds(large, by))
+    unnamed = edges.where(~F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in by)))
+    return found.unionByName(unnamed.select(*by, "u", "v", F.lit(2).alias("truss")))
+
+
+def _truss(graphs: Graphs) -> pa.Table:
+    """Peel edges level by level: those left when every edge is in k - 2 triangles form the k-truss."""
+    tris, k = graphs.triangles()[1], 2
+    truss = np.full(len(graphs.a), k, np.int32)
+    while tris.size:
+        support = np.bincount(tris.ravel(), minlength=len(truss))
+        left = support > 0
+        k = max(k, support[left].min() + 2)
+        truss[left] = k
+        tris = tris[:, (support[tris] > k - 2).all(0)]
+    return graphs.rows(graphs.a, u=graphs.name(graphs.a), v=graphs.name(graphs.b), truss=truss)
+
+
+def _truss_in_rounds(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     keys = [*by, "u", "v"]
     inc, ids = _numbered_incidences(edges, by)
@@ -162,7 +188,29 @@ def triangle_core(edges: DataFrame, by: Sequence[str] = (), k: int = 3) -> DataF
     whose corners were all still alive (the others were dropped earlier),
     and subtracts them from the per-vertex counts.  Each vertex is removed
     once, so all rounds together read each triangle at most three times.
+
+    Small graphs are peeled each within one task instead.
     """
+    if not by:
+        return _core_in_rounds(edges, by, k)
+    return solve_by_size(
+        edges, by, lambda graphs: _core(graphs, k), "vertex STRING, triangles BIGINT",
+        lambda large: _core_in_rounds(large, by, k),
+    )
+
+
+def _core(graphs: Graphs, k: int) -> pa.Table:
+    corners = graphs.triangles()[0]
+    while True:
+        count = np.bincount(corners.ravel(), minlength=graphs.n)
+        kept = (count[corners] >= k).all(0)
+        if kept.all():
+            found = np.flatnonzero(count)
+            return graphs.rows(found, vertex=graphs.name(found), triangles=count[found])
+        corners = corners[:, kept]
+
+
+def _core_in_rounds(edges: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     by = list(by)
     keys = [*by, "vertex"]
 
@@ -204,8 +252,35 @@ def triangle_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     in a triangle is hooked to the triangle's smallest label, and labels follow
     their own label once more (pointer jumping), so long chains of triangles
     collapse in few rounds.  Labels only decrease; the loop ends when a round
-    changes none.
+    changes none.  Small graphs take the same rounds each within one task.
     """
+    if not by:
+        return _components_in_rounds(edges, by)
+    return solve_by_size(
+        edges, by, _components, "u STRING, v STRING, comp_u STRING, comp_v STRING",
+        lambda large: _components_in_rounds(large, by),
+    )
+
+
+def _components(graphs: Graphs) -> pa.Table:
+    tris = graphs.triangles()[1]
+    label = np.arange(len(graphs.a))
+    while True:
+        seen = label[tris]
+        smallest = np.broadcast_to(seen.min(0), tris.shape)
+        after = label.copy()
+        np.minimum.at(after, tris, smallest)
+        np.minimum.at(after, seen, smallest)
+        after = after[after]
+        if (after == label).all():
+            break
+        label = after
+    found = np.unique(tris)
+    ends = {"u": graphs.a[found], "v": graphs.b[found], "comp_u": graphs.a[label[found]], "comp_v": graphs.b[label[found]]}
+    return graphs.rows(graphs.a[found], **{c: graphs.name(x) for c, x in ends.items()})
+
+
+def _components_in_rounds(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     keys = [*by, "u", "v"]
     tris = checkpoint(
@@ -269,5 +344,5 @@ def truss_communities(edges: DataFrame, by: Sequence[str] = (), k: int = 5) -> D
     if k < 3:
         raise ValueError("truss communities need k >= 3")
     by = list(by)
-    core = checkpoint(truss_numbers(edges, by).where(F.col("truss") >= k).select(*by, "u", "v"))
+    core = stored(truss_numbers(edges, by).where(F.col("truss") >= k).select(*by, "u", "v"), "truss_edges")
     return triangle_components(core, by)

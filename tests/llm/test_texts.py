@@ -92,6 +92,13 @@ def test_near_duplicate_groups(spark, monkeypatch, split_sets, block_shingles):
     ]
 
 
+def test_sets_of_unlike_size_are_told_apart_before_they_are_sent(spark):
+    sizes = {1: [10, 100, 12, 90, 1000], 20: [50, 70]}
+    rows = [(hub, hub + i, n) for hub, found in sizes.items() for i, n in enumerate(found)]
+    left = ngram_join._near_in_size(spark.createDataFrame(rows, "hub BIGINT, set_id BIGINT, n BIGINT"), 80)
+    assert sorted(map(tuple, left.collect())) == [(1, 1, 10), (1, 3, 12), (2, 2, 100), (2, 4, 90)]
+
+
 def test_long_words_count_as_in_the_library():
     import sentencepiece
 

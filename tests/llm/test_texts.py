@@ -132,7 +132,10 @@ def test_token_counts_and_ids_match_the_libraries(spark, small_dir):
         assert r.decoded == (texts[r.n] or "")
 
 
-def test_top_k_is_exact(spark):
+@pytest.mark.parametrize("block_rows, query_rows", [(16_384, 4_096), (50, 2)])
+def test_top_k_is_exact(spark, monkeypatch, block_rows, query_rows):
+    monkeypatch.setattr(top_k, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(top_k, "QUERY_ROWS", query_rows)
     rnd = np.random.default_rng(2)
     vectors = rnd.integers(-20, 20, (300, 7))
     vectors[50:60] = vectors[40]
@@ -146,6 +149,13 @@ def test_top_k_is_exact(spark):
     assert got == want
 
 
+def test_top_k_gives_a_task_one_block_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_ROWS", 40)
+    df = spark.range(400).selectExpr("id AS vec_id", "array(id, 1L) AS v")
+    plan = top_k.top_k(df, df.where("vec_id % 50 = 0"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     model = language.fit_language_model(df.where("doc_id % 4 <> 2"))

@@ -7,9 +7,12 @@ from tests.test_dense import random_rows
 from trinet.operators import small_graphs
 from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
 from trinet.operators.edges import simple_edges
-from trinet.operators.triangles import edge_triangle_support, triangles_of
+from trinet.operators.metrics import vertex_profile
+from trinet.operators.triangles import edge_triangle_support, triangle_counts, triangles_of
+from trinet.plans.estimates import approx_distinct_vertices_by_graph
+from trinet.sources.tables import GRAPH_FILES_SCHEMA
 
-OPERATORS = [triangles_of, edge_triangle_support, truss_numbers, triangle_core, triangle_components]
+OPERATORS = [vertex_profile, triangle_counts, triangles_of, edge_triangle_support, truss_numbers, triangle_core, triangle_components]
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
@@ -30,3 +33,22 @@ def test_small_graphs_shuffle_no_neighbour_arrays(spark):
     plan = triangles_of(edges, ["graph_id"])._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
     assert triangles_of(edges, ["graph_id"]).select(F.concat("a", "b", "c")).first()[0] == "abc"
+
+
+@pytest.mark.parametrize("operator", [vertex_profile, triangle_counts, edge_triangle_support])
+def test_statistics_of_small_graphs_need_no_second_sum(spark, operator):
+    rows = [("g", "a", "b"), ("g", "b", "c"), ("g", "a", "c"), ("h", "a", "b"), (None, "a", "b")]
+    found = operator(spark.createDataFrame(rows, "graph_id STRING, u STRING, v STRING"), ["graph_id"])
+    assert "common" not in found._jdf.queryExecution().optimizedPlan().toString()
+    most = {r[0]: r[-1] for r in found.collect()}
+    assert most == {"g": 1, "h": 0, None: 0}
+
+
+def test_vertices_of_small_graphs_are_counted_without_sketches(spark, tmp_path):
+    rows = [(f"/{g}", i, f"{i},{i + 1}") for g in range(3) for i in range(4 + g)]
+    spark.createDataFrame(rows, "source_path STRING, line_no BIGINT, value STRING").write.parquet(f"{tmp_path}/edge_lines.parquet")
+    files = [(f"/{g}", f"g{g}", "web", None, None) for g in range(3)]
+    spark.createDataFrame(files, GRAPH_FILES_SCHEMA).write.parquet(f"{tmp_path}/graph_files.parquet")
+    found = approx_distinct_vertices_by_graph(spark, str(tmp_path))
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("g0", 5.0), ("g1", 6.0), ("g2", 7.0)]

@@ -1,49 +1,40 @@
 """Per-vertex and per-graph triangle statistics.
 
-Everything is derived from one aggregation, :func:`vertex_profile`, which
-returns degree, forward degree and triangle count of every vertex in a single
-shuffle: the closing rows of the triangle plan contribute triangle counts, the
-edges contribute degrees, and both are summed together.
+Everything is derived from :func:`vertex_profile`, which returns degree, forward
+degree and triangle count of every vertex.  The edges of a small graph travel once, to
+the task that counts all three; large graphs take joins on numbered vertices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinet.operators.triangles import closing_rows
+from trinet.operators.small_graphs import Graphs, in_no_graph, solve_by_size
+from trinet.operators.triangles import profile_in_rounds, vertex_degrees
 
 
 def vertex_profile(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., vertex, degree, forward_degree, triangles`` for every vertex with an edge."""
     by = list(by)
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-
-    def credit(vertex, degree, forward, tri):
-        return F.struct(vertex.alias("x"), degree.alias("d"), forward.alias("f"), tri.alias("t"))
-
-    rows = closing_rows(edges, by).where(F.size("common") > 0)
-    n = F.size("common").cast("bigint")
-    # One explode per closing row: its edge's ends get all its triangles, each
-    # closing vertex gets one.
-    tri_credits = F.concat(
-        F.array(credit(F.col("s"), zero, zero, n), credit(F.col("t"), zero, zero, n)),
-        F.transform("common", lambda w: credit(w, zero, zero, one)),
-    )
-    edge_credits = F.array(credit(F.col("u"), one, one, zero), credit(F.col("v"), one, zero, zero))
-    found = rows.select(*by, F.explode(tri_credits).alias("c"))
-    ends = edges.select(*by, F.explode(edge_credits).alias("c"))
-    return (
-        found.unionByName(ends)
-        .groupBy(*by, F.col("c.x").alias("vertex"))
-        .agg(
-            F.sum("c.d").alias("degree"),
-            F.sum("c.f").alias("forward_degree"),
-            F.sum("c.t").alias("triangles"),
-        )
+    if not by:
+        return profile_in_rounds(edges)
+    found = solve_by_size(
+        edges, by, _profile, "vertex STRING, degree BIGINT, forward_degree BIGINT, triangles BIGINT",
+        lambda large: profile_in_rounds(large, by),
     )
+    unnamed = vertex_degrees(in_no_graph(edges, by), by)
+    return found.unionByName(unnamed.withColumn("triangles", F.lit(0).cast("bigint")))
+
+
+def _profile(graphs: Graphs) -> pa.Table:
+    every, (degree, forward) = np.arange(graphs.n), graphs.degrees()
+    triangles = np.bincount(graphs.triangles()[0].ravel(), minlength=graphs.n)
+    return graphs.rows(every, vertex=graphs.name(every), degree=degree, forward_degree=forward, triangles=triangles)
 
 
 def pairs(degree) -> "F.Column":

@@ -45,6 +45,8 @@ class Graphs:
         self.n = len(vertices)
         self._names = names.dictionary.take(pa.array(order[vertices % len(order)]))
         self._graphs = edges.select(self.by).take(pa.array(first % len(edges)))
+        # The number of each vertex's graph, from 0 without gaps, and the first vertex of each graph.
+        _, self.first, self.graph = np.unique(vertices // len(order), return_index=True, return_inverse=True)
         a, b = ends.reshape(2, -1)
         order = np.lexsort((b, a))
         self.a, self.b = a[order], b[order]
@@ -57,13 +59,18 @@ class Graphs:
     def name(self, vertices: np.ndarray) -> pa.Array:
         return self._names.take(pa.array(vertices))
 
+    def degrees(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of every vertex: its neighbours, and those of a larger name."""
+        forward = np.bincount(self.a, minlength=self.n)
+        return forward + np.bincount(self.b, minlength=self.n), forward
+
     def triangles(self) -> tuple[np.ndarray, np.ndarray]:
         """Every triangle once: its corners (3, count) and its edges (3, count).
 
         Edges point from lower to higher degree.  The first two corners are the ends of
         the first edge, and triangles with the same first edge follow each other.
         """
-        degree = np.bincount(self.a, minlength=self.n) + np.bincount(self.b, minlength=self.n)
+        degree, _ = self.degrees()
         turned = degree[self.a] > degree[self.b]
         s, t = np.where(turned, self.b, self.a), np.where(turned, self.a, self.b)
         edge = np.lexsort((t, s))
@@ -86,6 +93,11 @@ class Graphs:
         return np.concatenate(corners, 1), np.concatenate(edges, 1)
 
 
+def in_no_graph(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The edges that name no graph, which :func:`solve_by_size` leaves out."""
+    return edges.where(~F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in by)))
+
+
 def solve_by_size(
     edges: DataFrame,
     by: Sequence[str],

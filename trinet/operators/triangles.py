@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trinet.functions.order import sort3
 from trinet.operators.edges import simple_edges
-from trinet.operators.small_graphs import Graphs, solve_by_size
+from trinet.operators.small_graphs import Graphs, in_no_graph, solve_by_size
 from trinet.storage import stored
 
 
@@ -109,12 +109,45 @@ def closing_rows_and_outs(edges: DataFrame, by: Sequence[str] = ()):
     # The arrays are joined with themselves: materialise them once
     # instead of computing degrees and orientation twice.
     outs = stored(out_neighbours(oriented_edges(edges, by), by), "out_neighbours")
+    return _closed(outs, by), outs
+
+
+def _closed(outs: DataFrame, by: Sequence[str]) -> DataFrame:
     heads = outs.select(*by, "s", "outs", F.explode("outs").alias("t"))
     tails = outs.select(*by, F.col("s").alias("t"), F.col("outs").alias("outs_t"))
-    rows = heads.join(tails, [*by, "t"]).select(
+    return heads.join(tails, [*by, "t"]).select(
         *by, "s", "t", F.array_intersect("outs", "outs_t").alias("common")
     )
-    return rows, outs
+
+
+def profile_in_rounds(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., vertex, degree, forward_degree, triangles`` of every vertex, by joins.
+
+    Vertices are numbered with their degrees, so that the neighbour arrays and the
+    closing vertices travel as numbers; no name travels with a triangle.
+    """
+    by = list(by)
+    numbered = vertex_degrees(edges, by).withColumn("id", F.monotonically_increasing_id())
+    vertices = stored(numbered, "vertices")
+    ends = [vertices.select(*by, F.col("vertex").alias(x), F.struct("degree", "id").alias(f"_{x}")) for x in "uv"]
+    first = F.col("_u.degree") <= F.col("_v.degree")
+    s, t = F.when(first, F.col("_u.id")).otherwise(F.col("_v.id")), F.when(first, F.col("_v.id")).otherwise(F.col("_u.id"))
+    oriented = edges.join(ends[0], [*by, "u"]).join(ends[1], [*by, "v"]).select(s.alias("s"), t.alias("t"))
+    rows = _closed(stored(out_neighbours(oriented), "out_neighbours"), []).where(F.size("common") > 0)
+    counts = rows.select(F.explode(_corners(F.size("common").cast("bigint"))).alias("c")).groupBy(
+        F.col("c.x").alias("id")).agg(F.sum("c.n").alias("triangles"))
+    return vertices.join(counts, "id", "left").select(
+        *by, "vertex", "degree", "forward_degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
+    )
+
+
+def _corners(n):
+    """Each closing row credits its edge's ends with all its triangles and each closing vertex with one."""
+    one = F.lit(1).cast("bigint")
+    return F.concat(
+        F.array(F.struct(F.col("s").alias("x"), n.alias("n")), F.struct(F.col("t").alias("x"), n.alias("n"))),
+        F.transform("common", lambda w: F.struct(w.alias("x"), one.alias("n"))),
+    )
 
 
 def triangles_of(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -139,16 +172,22 @@ def triangles(
 def triangle_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., triangles`` for every graph with at least one edge (0 allowed).
 
-    Counts the closing vertices without exploding them into rows.
+    Small graphs are counted each within one task.
     """
     by = list(by)
-    per_row = closing_rows(edges, by).select(*by, F.size("common").cast("bigint").alias("n"))
-    # Graphs whose edges close nothing still get a row with 0.
-    zeros = edges.select(*by, F.lit(0).cast("bigint").alias("n"))
-    counted = per_row.unionByName(zeros)
-    if by:
-        return counted.groupBy(*by).agg(F.sum("n").alias("triangles"))
-    return counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("triangles"))
+    third = F.coalesce((F.sum("triangles") / 3).cast("bigint"), F.lit(0).cast("bigint")).alias("triangles")
+    if not by:
+        return profile_in_rounds(edges).agg(third)
+    found = solve_by_size(
+        edges, by, _counts, "triangles BIGINT", lambda large: profile_in_rounds(large, by).groupBy(*by).agg(third)
+    )
+    unnamed = in_no_graph(edges, by).select(*by).distinct()
+    return found.unionByName(unnamed.withColumn("triangles", F.lit(0).cast("bigint")))
+
+
+def _counts(graphs: Graphs) -> pa.Table:
+    corners, _ = graphs.triangles()
+    return graphs.rows(graphs.first, triangles=np.bincount(graphs.graph[corners[0]], minlength=len(graphs.first)))
 
 
 def vertex_triangle_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -156,14 +195,7 @@ def vertex_triangle_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFram
     by = list(by)
     rows = closing_rows(edges, by).where(F.size("common") > 0)
     n = F.size("common").cast("bigint")
-    one = F.lit(1).cast("bigint")
-    # Each closing row credits its edge's ends with all its triangles and each
-    # closing vertex with one: a single explode, one pass over the rows.
-    credits = F.concat(
-        F.array(F.struct(F.col("s").alias("x"), n.alias("n")), F.struct(F.col("t").alias("x"), n.alias("n"))),
-        F.transform("common", lambda w: F.struct(w.alias("x"), one.alias("n"))),
-    )
-    found = rows.select(*by, F.explode(credits).alias("c")).select(*by, F.col("c.x").alias("vertex"), "c.n")
+    found = rows.select(*by, F.explode(_corners(n)).alias("c")).select(*by, F.col("c.x").alias("vertex"), "c.n")
     zero = F.lit(0).cast("bigint")
     ends = edges.select(*by, F.explode(F.array("u", "v")).alias("vertex"), zero.alias("n"))
     return found.unionByName(ends).groupBy(*by, "vertex").agg(F.sum("n").alias("triangles"))
@@ -172,7 +204,22 @@ def vertex_triangle_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFram
 def edge_triangle_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., u, v, support``: triangles containing each edge (0 allowed)."""
     by = list(by)
-    rows = closing_rows(edges, by).where(F.size("common") > 0)
+    if not by:
+        return _support_in_rounds(edges, by)
+    found = solve_by_size(
+        edges, by, _support, "u STRING, v STRING, support BIGINT", lambda large: _support_in_rounds(large, by)
+    )
+    unnamed = in_no_graph(edges, by).select(*by, "u", "v", F.lit(0).cast("bigint").alias("support"))
+    return found.unionByName(unnamed)
+
+
+def _support(graphs: Graphs) -> pa.Table:
+    support = np.bincount(graphs.triangles()[1].ravel(), minlength=len(graphs.a))
+    return graphs.rows(graphs.a, u=graphs.name(graphs.a), v=graphs.name(graphs.b), support=support)
+
+
+def _support_in_rounds(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    rows = closing_rows_and_outs(edges, by)[0].where(F.size("common") > 0)
     one = F.lit(1).cast("bigint")
 
     def edge(x, y, n):

@@ -1,6 +1,7 @@
 """Text operators against brute force, the tokenizer libraries, and exact round trips."""
 
 import collections
+import hashlib
 import os
 import random
 import time
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trinet.llm import bpe, html_text, language, leaks, ngram_join, repeated_text, token_counts, top_k, warc
-from trinet.llm import chat
+from trinet.llm import chat, queries
 
 ODD_TEXTS = [None, "", " ", "one", "é" * 700, "ab" * 900, "x" * 3000, "<s> a</s>  b <|endoftext|>\n\n c\u0000😀 ﬁ"]
 
@@ -45,6 +46,15 @@ def test_repeated_strings_are_cut_out(spark):
         assert (found[n].n_removed, found[n].n_spans) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
 
 
+def test_remaining_text_is_given_beside_its_digest(spark, tmp_path):
+    twice = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
+    rows = [(1, "é" + twice + "one"), (2, twice + "two é"), (3, None)]
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_text_removed(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, "éone"), (2, "two é"), (3, "")]
+    assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in found)
+
+
 def test_repeated_passages_are_counted_in_words(spark):
     rnd, length = random.Random(8), 51
     pool = [sentences(rnd, ["a", "b", "é", "longer"], n) for n in (30, 50, 51, 52, 60, 140, 300)]

@@ -18,41 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.operators.small_graphs import Graphs, solve_by_size
-from trinet.operators.triangles import triangles_of
+from trinet.operators.triangles import numbered_graph
 from trinet.storage import checkpoint, stored
 
 
-def triangle_incidences(tris: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``by..., a, b, c, u, v``: each triangle with each of its three edges."""
-    by = list(by)
-    edges = F.array(
-        F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
-        F.struct(F.col("a").alias("u"), F.col("c").alias("v")),
-        F.struct(F.col("b").alias("u"), F.col("c").alias("v")),
-    )
-    return tris.select(*by, "a", "b", "c", F.explode(edges).alias("e")).select(
-        *by, "a", "b", "c", "e.u", "e.v"
-    )
-
-
-def _numbered_incidences(edges: DataFrame, by: Sequence[str]):
+def _numbered_incidences(edges: DataFrame, by: Sequence[str], in_order: bool = False):
     """Triangles as integer pairs ``(tid, eid)``, plus the edge ids ``by..., u, v, eid``.
 
     Iterative jobs then shuffle two longs per incidence instead of the vertex
     ids (which may be long strings).  Every edge of the simple graph is
-    numbered, including edges in no triangle.  Both tables are checkpointed, so
-    the ids are fixed; incidences are partitioned by edge id for the joins
-    that follow.
+    numbered, including edges in no triangle, on request in the order of
+    ``by..., u, v``.  Both tables are checkpointed, so the ids are fixed; incidences
+    are partitioned by edge id for the joins that follow.
     """
-    by = list(by)
     keys = [*by, "u", "v"]
+    _, oriented, rows = numbered_graph(edges, by)
+    oriented = oriented.orderBy(*keys) if in_order else oriented
+    ids = checkpoint(oriented.withColumn("eid", F.monotonically_increasing_id()))
     tris = checkpoint(
-        triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id())
+        rows.select("s", "t", F.explode("common").alias("w")).withColumn("tid", F.monotonically_increasing_id())
     )
-    named = triangle_incidences(tris, [*by, "tid"]).select("tid", *keys)
-    ids = checkpoint(edges.select(*keys).withColumn("eid", F.monotonically_increasing_id()))
-    inc = checkpoint(named.join(ids, keys).select("tid", "eid").repartition("eid"))
-    return inc, ids
+    sides = F.array(*(F.struct(F.col(x).alias("s"), F.col(y).alias("t")) for x, y in ("st", "sw", "tw")))
+    inc = tris.select("tid", F.explode(sides).alias("e")).select("tid", "e.s", "e.t")
+    inc = checkpoint(inc.join(ids.select("s", "t", "eid"), ["s", "t"]).select("tid", "eid").repartition("eid"))
+    return inc, ids.select(*keys, "eid")
 
 
 def _truss_round(inc: DataFrame, inc_by_tid: DataFrame, value: DataFrame, touched) -> DataFrame:
@@ -211,33 +200,34 @@ def _core(graphs: Graphs, k: int) -> pa.Table:
 
 
 def _core_in_rounds(edges: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    by = list(by)
-    keys = [*by, "vertex"]
+    vertices, _, rows = numbered_graph(edges, by)
 
     def corners_of(tris):
-        return tris.select("tid", *by, F.explode(F.array("a", "b", "c")).alias("vertex"))
+        return tris.select("tid", F.explode(F.array("s", "t", "w")).alias("id"))
 
     tris = checkpoint(
-        triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id()).repartition("tid")
+        rows.select("s", "t", F.explode("common").alias("w"))
+        .withColumn("tid", F.monotonically_increasing_id()).repartition("tid")
     )
-    corners = checkpoint(corners_of(tris).repartition(*keys))
-    count = checkpoint(corners.groupBy(*keys).agg(F.count(F.lit(1)).alias("triangles")))
+    corners = checkpoint(corners_of(tris).repartition("id"))
+    count = checkpoint(corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     while True:
         # A filter over the checkpointed counts: cheap to read again in both joins.
-        weak = count.where(F.col("triangles") < k).select(*keys)
+        weak = count.where(F.col("triangles") < k).select("id")
         if weak.isEmpty():
             break
-        hit = corners.join(weak, keys, "left_semi").select("tid").distinct()
+        hit = corners.join(weak, "id", "left_semi").select("tid").distinct()
         touched = tris.join(hit, "tid", "left_semi")
-        gone_before = corners_of(touched).join(count, keys, "left_anti").select("tid")
+        gone_before = corners_of(touched).join(count, "id", "left_anti").select("tid")
         lost = touched.join(gone_before, "tid", "left_anti")
-        minus = corners_of(lost).groupBy(*keys).agg(F.count(F.lit(1)).alias("lost"))
+        minus = corners_of(lost).groupBy("id").agg(F.count(F.lit(1)).alias("lost"))
         count = checkpoint(
-            count.join(weak, keys, "left_anti")
-            .join(minus, keys, "left")
-            .select(*keys, (F.col("triangles") - F.coalesce("lost", F.lit(0))).alias("triangles"))
+            count.join(weak, "id", "left_anti")
+            .join(minus, "id", "left")
+            .select("id", (F.col("triangles") - F.coalesce("lost", F.lit(0))).alias("triangles"))
         )
-    return count.where(F.col("triangles") > 0)
+    left = count.where(F.col("triangles") > 0)
+    return vertices.drop("degree", "forward_degree").join(left, "id").select(*by, "vertex", "triangles")
 
 
 def triangle_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -283,15 +273,8 @@ def _components(graphs: Graphs) -> pa.Table:
 def _components_in_rounds(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     keys = [*by, "u", "v"]
-    tris = checkpoint(
-        triangles_of(edges, by).withColumn("tid", F.monotonically_increasing_id())
-    )
-    named = triangle_incidences(tris, [*by, "tid"]).select("tid", *keys)
-    ids = checkpoint(
-        named.select(*keys).distinct().orderBy(*keys).withColumn("eid", F.monotonically_increasing_id())
-    )
-    inc = checkpoint(named.join(ids, keys).select("tid", "eid").repartition("eid"))
-    label = checkpoint(ids.select("eid", F.col("eid").alias("l")))
+    inc, ids = _numbered_incidences(edges, by, in_order=True)
+    label = checkpoint(inc.select("eid").distinct().withColumn("l", F.col("eid")))
     while True:
         seen = inc.join(label, "eid")
         smallest = seen.groupBy("tid").agg(F.min("l").alias("m"))

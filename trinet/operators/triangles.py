@@ -120,20 +120,26 @@ def _closed(outs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_in_rounds(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``by..., vertex, degree, forward_degree, triangles`` of every vertex, by joins.
+def numbered_graph(edges: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Vertices, edges and closing rows of large graphs, with numbers in place of names.
 
-    Vertices are numbered with their degrees, so that the neighbour arrays and the
-    closing vertices travel as numbers; no name travels with a triangle.
+    Vertices are ``by..., vertex, degree, forward_degree, id``, edges ``by..., u, v, s, t``
+    and closing rows ``s, t, common`` as those of :func:`closing_rows_and_outs`, where
+    ``s``, ``t`` and ``common`` hold ids.  So no name travels with a triangle.
     """
     by = list(by)
-    numbered = vertex_degrees(edges, by).withColumn("id", F.monotonically_increasing_id())
-    vertices = stored(numbered, "vertices")
+    vertices = stored(vertex_degrees(edges, by).withColumn("id", F.monotonically_increasing_id()), "vertices")
     ends = [vertices.select(*by, F.col("vertex").alias(x), F.struct("degree", "id").alias(f"_{x}")) for x in "uv"]
     first = F.col("_u.degree") <= F.col("_v.degree")
     s, t = F.when(first, F.col("_u.id")).otherwise(F.col("_v.id")), F.when(first, F.col("_v.id")).otherwise(F.col("_u.id"))
-    oriented = edges.join(ends[0], [*by, "u"]).join(ends[1], [*by, "v"]).select(s.alias("s"), t.alias("t"))
-    rows = _closed(stored(out_neighbours(oriented), "out_neighbours"), []).where(F.size("common") > 0)
+    oriented = edges.join(ends[0], [*by, "u"]).join(ends[1], [*by, "v"]).select(*by, "u", "v", s.alias("s"), t.alias("t"))
+    outs = stored(out_neighbours(oriented.select("s", "t")), "out_neighbours")
+    return vertices, oriented, _closed(outs, []).where(F.size("common") > 0)
+
+
+def profile_in_rounds(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., vertex, degree, forward_degree, triangles`` of every vertex, by joins."""
+    vertices, _, rows = numbered_graph(edges, by)
     counts = rows.select(F.explode(_corners(F.size("common").cast("bigint"))).alias("c")).groupBy(
         F.col("c.x").alias("id")).agg(F.sum("c.n").alias("triangles"))
     return vertices.join(counts, "id", "left").select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.operators.small_graphs import Graphs, solve_by_size
-from trinet.operators.triangles import numbered_graph
+from trinet.operators.triangles import numbered_graph, support_in_rounds
 from trinet.storage import checkpoint, stored
 
 
@@ -94,8 +94,12 @@ def _truss_round(inc: DataFrame, inc_by_tid: DataFrame, value: DataFrame, touche
 ACTIVE_SHARE = 0.125
 
 
-def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``by..., u, v, truss`` for every edge of a simple graph.
+# Large graphs lose their weak edges again as long as at most this share of the edges is left.
+WORTH_PEELING = 0.9
+
+
+def truss_numbers(edges: DataFrame, by: Sequence[str] = (), least: int = 2) -> DataFrame:
+    """``by..., u, v, truss`` for every edge of a simple graph with a truss number of at least ``least``.
 
     The truss number of an edge is the largest ``k`` such that the edge
     belongs to the k-truss (every edge of it in at least ``k - 2`` triangles of
@@ -113,11 +117,24 @@ def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     still change, touch only the triangles around the changed edges.  The loop
     ends when a round changes no value.
 
-    Small graphs are peeled each within one task instead.
+    Small graphs are peeled each within one task instead.  With ``least`` above 2, large
+    graphs first lose the edges in too few triangles, which often leaves a small graph.
     """
     if not by:
-        return _truss_in_rounds(edges, by)
-    found = solve_by_size(edges, by, _truss, "u STRING, v STRING, truss INT", lambda large: _truss_in_rounds(large, by))
+        return _truss_in_rounds(edges, by).where(F.col("truss") >= least)
+
+    def in_rounds(large: DataFrame) -> DataFrame:
+        if least < 3:
+            return _truss_in_rounds(large, by)
+        strong = support_in_rounds(large, by).where(F.col("support") >= least - 2)
+        left = stored(strong.select(*by, "u", "v"), "strong_edges")
+        if left.count() <= WORTH_PEELING * large.count():
+            return truss_numbers(left, by, least)
+        return _truss_in_rounds(left, by)
+
+    found = solve_by_size(edges, by, _truss, "u STRING, v STRING, truss INT", in_rounds)
+    if least > 2:
+        return found.where(F.col("truss") >= least)
     unnamed = edges.where(~F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in by)))
     return found.unionByName(unnamed.select(*by, "u", "v", F.lit(2).alias("truss")))
 
@@ -327,5 +344,5 @@ def truss_communities(edges: DataFrame, by: Sequence[str] = (), k: int = 5) -> D
     if k < 3:
         raise ValueError("truss communities need k >= 3")
     by = list(by)
-    core = stored(truss_numbers(edges, by).where(F.col("truss") >= k).select(*by, "u", "v"), "truss_edges")
+    core = stored(truss_numbers(edges, by, least=k).select(*by, "u", "v"), "truss_edges")
     return triangle_components(core, by)

@@ -211,9 +211,9 @@ def edge_triangle_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """``by..., u, v, support``: triangles containing each edge (0 allowed)."""
     by = list(by)
     if not by:
-        return _support_in_rounds(edges, by)
+        return support_in_rounds(edges, by)
     found = solve_by_size(
-        edges, by, _support, "u STRING, v STRING, support BIGINT", lambda large: _support_in_rounds(large, by)
+        edges, by, _support, "u STRING, v STRING, support BIGINT", lambda large: support_in_rounds(large, by)
     )
     unnamed = in_no_graph(edges, by).select(*by, "u", "v", F.lit(0).cast("bigint").alias("support"))
     return found.unionByName(unnamed)
@@ -224,22 +224,25 @@ def _support(graphs: Graphs) -> pa.Table:
     return graphs.rows(graphs.a, u=graphs.name(graphs.a), v=graphs.name(graphs.b), support=support)
 
 
-def _support_in_rounds(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    rows = closing_rows_and_outs(edges, by)[0].where(F.size("common") > 0)
+def support_in_rounds(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`edge_triangle_support`, by joins."""
+    _, oriented, rows = numbered_graph(edges, by)
     one = F.lit(1).cast("bigint")
 
     def edge(x, y, n):
-        return F.struct(F.least(x, y).alias("u"), F.greatest(x, y).alias("v"), n.alias("n"))
+        return F.struct(x.alias("s"), y.alias("t"), n.alias("n"))
 
     # The closing edge gets all its triangles; both other sides of each get one.
+    s, t = F.col("s"), F.col("t")
     credits = F.concat(
-        F.array(edge(F.col("s"), F.col("t"), F.size("common").cast("bigint"))),
-        F.transform("common", lambda w: edge(F.col("s"), w, one)),
-        F.transform("common", lambda w: edge(F.col("t"), w, one)),
+        F.array(edge(s, t, F.size("common").cast("bigint"))),
+        F.transform("common", lambda w: edge(s, w, one)),
+        F.transform("common", lambda w: edge(t, w, one)),
+    )
+    found = rows.select(F.explode(credits).alias("c")).groupBy("c.s", "c.t").agg(F.sum("c.n").alias("support"))
+    return oriented.join(found, ["s", "t"], "left").select(
+        *by, "u", "v", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
     )
-    found = rows.select(*by, F.explode(credits).alias("c")).select(*by, "c.u", "c.v", "c.n")
-    zeros = edges.select(*by, "u", "v", F.lit(0).cast("bigint").alias("n"))
-    return found.unionByName(zeros).groupBy(*by, "u", "v").agg(F.sum("n").alias("support"))
 
 
 def triangle_lists(tris: DataFrame, by: Sequence[str]) -> DataFrame:

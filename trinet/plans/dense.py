@@ -21,7 +21,7 @@ def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:
 
 def k_truss_edges(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The edges of each graph's k-truss (default the 5-truss): ``graph_id, u, v``."""
-    return truss_decomposition(spark, folder).where(F.col("truss") >= k).select("graph_id", "u", "v")
+    return truss_numbers(_edges(spark, folder), GRAPH, least=k).select("graph_id", "u", "v")
 
 
 def max_truss_by_graph(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,14 +34,16 @@ def test_weak_edges_leave_small_graphs(spark, monkeypatch):
     rows += [("g", f"t{i}", f"t{i + d}") for i in range(30) for d in (1, 2)] + [("g", f"p{i}", f"p{i + 1}") for i in range(80)]
     edges = simple_edges(spark.createDataFrame(rows, "graph_id STRING, src STRING, dst STRING"), by=["graph_id"]).cache()
     full = truss_numbers(edges, ["graph_id"]).where("truss >= 5")
-    want = [sorted(map(tuple, df.collect())) for df in (full,)]
+    core = triangle_core(edges, ["graph_id"])
+    want = [sorted(map(tuple, df.collect())) for df in (full, core)]
     monkeypatch.setattr(small_graphs, "TASK_LINKS", 150)
 
     def unwanted(*_):
         raise AssertionError("a small graph takes rounds of joins")
 
     monkeypatch.setattr(dense, "_truss_in_rounds", unwanted)
-    found = truss_numbers(edges, ["graph_id"], least=5),
+    monkeypatch.setattr(dense, "_core_in_rounds", unwanted)
+    found = truss_numbers(edges, ["graph_id"], least=5), triangle_core(edges, ["graph_id"])
     assert [sorted(map(tuple, df.collect())) for df in found] == want and len(want[0]) == 36
 
 

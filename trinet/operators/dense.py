@@ -195,14 +195,26 @@ def triangle_core(edges: DataFrame, by: Sequence[str] = (), k: int = 3) -> DataF
     and subtracts them from the per-vertex counts.  Each vertex is removed
     once, so all rounds together read each triangle at most three times.
 
-    Small graphs are peeled each within one task instead.
+    Small graphs are peeled each within one task instead.  Large graphs first lose the edges
+    in no triangle and those of vertices in too few, as long as that makes them much smaller.
     """
     if not by:
         return _core_in_rounds(edges, by, k)
-    return solve_by_size(
-        edges, by, lambda graphs: _core(graphs, k), "vertex STRING, triangles BIGINT",
-        lambda large: _core_in_rounds(large, by, k),
-    )
+
+    def in_rounds(large: DataFrame) -> DataFrame:
+        closed = stored(support_in_rounds(large, by).where(F.col("support") > 0), "closed_edges")
+        # Two edges of each triangle of a vertex lead to it.
+        ends = closed.select(*by, F.explode(F.array("u", "v")).alias("x"), "support")
+        strong = ends.groupBy(*by, "x").agg(F.sum("support").alias("n")).where(F.col("n") >= 2 * k).select(*by, "x")
+        left = closed.select(*by, "u", "v")
+        for end in "uv":
+            left = left.join(strong.withColumnRenamed("x", end), [*by, end], "left_semi")
+        left = stored(left, "strong_edges")
+        if left.count() <= WORTH_PEELING * large.count():
+            return triangle_core(left, by, k)
+        return _core_in_rounds(left, by, k)
+
+    return solve_by_size(edges, by, lambda graphs: _core(graphs, k), "vertex STRING, triangles BIGINT", in_rounds)
 
 
 def _core(graphs: Graphs, k: int) -> pa.Table:

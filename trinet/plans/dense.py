@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
 from trinet.operators.dense import truss_communities as communities_of
 from trinet.plans.common import GRAPH, graph_edge_table
+from trinet.storage import stored
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,11 +27,15 @@ def k_truss_edges(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def max_truss_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Per graph, the highest trussness and the number of edges reaching it."""
-    per_level = (
-        truss_decomposition(spark, folder)
-        .groupBy("graph_id", "truss")
-        .agg(F.count(F.lit(1)).alias("edges"))
-    )
+    edges = _edges(spark, folder)
+
+    def levels(numbers: DataFrame) -> DataFrame:
+        return numbers.groupBy("graph_id", "truss").agg(F.count(F.lit(1)).alias("edges"))
+
+    # Where some edges are strong, the weak ones need no number.
+    strong = stored(levels(truss_numbers(edges, GRAPH, least=5)), "levels")
+    others = edges.join(strong.select("graph_id").distinct(), "graph_id", "left_anti")
+    per_level = strong.unionByName(levels(truss_numbers(others, GRAPH)))
     best = F.max(F.struct("truss", "edges"))
     return per_level.groupBy("graph_id").agg(best.alias("best")).select(
         "graph_id",

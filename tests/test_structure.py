@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests import helpers
+from trinet.operators import ranks
 from trinet.operators.communities import communities
 from trinet.operators.components import component_labels, connected_components
 from trinet.operators.distances import hops_to_nearest
@@ -16,6 +17,7 @@ from trinet.operators.spellings import spelling_variants
 from trinet.plans import structure
 from trinet.plans.files import triangles_by_path, triangles_from_paths
 from trinet.plans.graph_metrics import edge_distinct_by_graph
+from trinet.storage import stored
 
 
 def smallest_reachable(links):
@@ -132,6 +134,14 @@ def test_pagerank_solves_its_equations(spark, task_links):
         assert sorted(score) == names and np.allclose([score[n] for n in names], exact, rtol=1e-3)
 
 
+def test_pagerank_of_large_graphs_ends_by_the_error_of_each_score(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ranks, "stored", lambda df, name: written.append(name) or stored(df, name))
+    links = [("g", str(i), str((i + 1) % 9)) for i in range(9)]
+    found = pagerank(spark.createDataFrame(links, "graph_id STRING, u STRING, v STRING"), task_links=0).collect()
+    assert np.allclose([r.score for r in found], 1 / 9, rtol=1e-3) and len(written) < 60
+
+
 def test_hops_to_the_nearest_source(spark):
     rnd = random.Random(3)
     edges = helpers.simple([(str(rnd.randrange(90)), str(rnd.randrange(90))) for _ in range(80)] + [(f"c{i:02}", f"c{i + 1:02}") for i in range(30)])

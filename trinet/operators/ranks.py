@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinet.operators.components import numbered_vertices
-from trinet.storage import stored
+from trinet.storage import checkpoint, stored
 
 DAMPING = 0.85
 # Largest relative error of a score.
 ERROR = 5e-4
 # A graph with at most this many links is solved within one task.
 TASK_LINKS = 1_000_000
+# In larger graphs, steps are compared with those this many before.
+COMPARED_EVERY = 4
 
 
 def _solve(links: pd.DataFrame) -> pd.DataFrame:
@@ -33,22 +35,40 @@ def _solve(links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_in_rounds(links: DataFrame) -> DataFrame:
-    """The same weights for graphs of any size: one join and one aggregation for each step."""
+    """The same weights for graphs of any size: one join and one aggregation for each step.
+
+    If no vertex gets more than a share c of what it got some steps ago, then what is still
+    to come for it is at most c / (1 - c) of what it got since, as steps are linear and
+    never negative.  So steps end long before their sum over all vertices is small.
+    """
     out = links.groupBy("a").agg((DAMPING / F.count(F.lit(1))).alias("passed"))
-    links = stored(links.join(out, "a").select("a", "b", "passed"), "ranked_links")
+    links = checkpoint(links.join(out, "a").select("a", "b", "passed").repartition("a"))
     ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    weight = stored(ids.select("id", F.lit(1.0).alias("weight"), F.lit(1.0).alias("step")), "weights")
-    while (weight.agg(F.sum("step")).first()[0] or 0) * DAMPING > ERROR * (1 - DAMPING):
+    one, steps = F.lit(1.0), 0
+    weight = stored(ids.select("id", *(one.alias(c) for c in ("weight", "step", "old_weight", "old_step"))), "weights")
+    while True:
+        compared = steps % COMPARED_EVERY == 0
+        if compared:
+            left, share, grown = weight.agg(
+                F.sum("step"), F.max(F.when(F.col("step") > 0, F.col("step") / F.col("old_step"))),
+                F.max(1 - F.col("old_weight") / F.col("weight")),
+            ).first()
+            if (left or 0) * DAMPING <= ERROR * (1 - DAMPING) or steps and share < 1 and share * grown <= ERROR * (1 - share):
+                return weight.select("id", "weight")
         step = (
             links.join(weight.where("step > 0").select(F.col("id").alias("a"), "step"), "a")
             .groupBy(F.col("b").alias("id")).agg(F.sum(F.col("step") * F.col("passed")).alias("new"))
         )
         new = F.coalesce("new", F.lit(0.0))
+        old = ("weight", "step") if compared else ("old_weight", "old_step")
         weight = stored(
-            weight.join(step, "id", "left").select("id", (F.col("weight") + new).alias("weight"), new.alias("step")),
+            weight.join(step, "id", "left").select(
+                "id", (F.col("weight") + new).alias("weight"), new.alias("step"),
+                F.col(old[0]).alias("old_weight"), F.col(old[1]).alias("old_step"),
+            ),
             "weights",
         )
-    return weight.select("id", "weight")
+        steps += 1
 
 
 def pagerank(links: DataFrame, by: Sequence[str] = ("graph_id",), task_links: int = TASK_LINKS) -> DataFrame:

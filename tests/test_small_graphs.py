@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.test_dense import random_rows
 from trinet.operators import dense, small_graphs
+from trinet.operators.components import component_labels
 from trinet.operators.dense import triangle_components, triangle_core, truss_numbers
 from trinet.operators.edges import simple_edges
 from trinet.operators.metrics import vertex_profile
@@ -13,6 +14,7 @@ from trinet.plans.estimates import approx_distinct_vertices_by_graph
 from trinet.sources.tables import GRAPH_FILES_SCHEMA
 
 OPERATORS = [vertex_profile, triangle_counts, triangles_of, edge_triangle_support, truss_numbers, triangle_core, triangle_components]
+OPERATORS += [component_labels]
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
@@ -64,6 +66,15 @@ def test_small_graphs_shuffle_no_neighbour_arrays(spark):
     assert triangles_of(edges, ["graph_id"]).select(F.concat("a", "b", "c")).first()[0] == "abc"
 
 
+def test_components_of_small_graphs_take_no_joins(spark):
+    chain = [("g", f"{i:03}", f"{i + 1:03}") for i in range(300)] + [("g", "x", "y"), ("h", "100", "x"), (None, "b", "c")]
+    found = component_labels(spark.createDataFrame(chain[:-1], "graph_id STRING, u STRING, v STRING"), ["graph_id"])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    found = component_labels(spark.createDataFrame(chain, "graph_id STRING, u STRING, v STRING"), ["graph_id"])
+    want = {("g", f"{i:03}", "000") for i in range(301)} | {("g", "x", "x"), ("g", "y", "x"), ("h", "100", "100"), ("h", "x", "100")}
+    assert {tuple(r) for r in found.collect()} == want | {(None, "b", "b"), (None, "c", "b")}
+
+
 @pytest.mark.parametrize("operator", [vertex_profile, triangle_counts, edge_triangle_support])
 def test_statistics_of_small_graphs_need_no_second_sum(spark, operator):
     rows = [("g", "a", "b"), ("g", "b", "c"), ("g", "a", "c"), ("h", "a", "b"), (None, "a", "b")]
